@@ -90,3 +90,11 @@ def sector_covariance(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     return pf.sector_covariance(daily_returns(spark, location), ps.sector_returns(positions))
+
+
+def volatility_report(spark: SparkSession, location: str) -> DataFrame:
+    return pf.volatility_report(pf.rolling_volatility(daily_returns(spark, location)))
+
+
+def calendar_report(spark: SparkSession, location: str) -> DataFrame:
+    return pf.calendar_report(pf.calendar_performance(daily_returns(spark, location)))
