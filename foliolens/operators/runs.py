@@ -340,7 +340,11 @@ def output_drift(common: DataFrame) -> DataFrame:
 
 
 def delta_summary(deltas: DataFrame) -> DataFrame:
-    """Per pair and metric: improvements, regressions, errors, mean deltas, best and worst."""
+    """Per pair and metric: improvements, regressions, errors, mean deltas, best and worst.
+
+    Means are exact sums of the two-place deltas divided by the count, so
+    the rounding of a mean does not depend on summation order.
+    """
     d = F.col("delta_pct")
     up = F.col("direction") == "+"
     down = (F.col("direction") == "-") & d.isNotNull()
@@ -348,8 +352,8 @@ def delta_summary(deltas: DataFrame) -> DataFrame:
         F.count_if(up).cast("bigint").alias("improved"),
         F.count_if(down).cast("bigint").alias("regressed"),
         F.count_if(F.col("status") != "success").cast("bigint").alias("errors"),
-        F.avg(F.when(up, d)).alias("_mi"),
-        F.avg(F.when(down, d)).alias("_mr"),
+        ratio(F.sum(F.when(up, d).cast("decimal(20,2)")), F.count(F.when(up, d))).alias("_mi"),
+        ratio(F.sum(F.when(down, d).cast("decimal(20,2)")), F.count(F.when(down, d))).alias("_mr"),
         F.min(F.when(up, d)).alias("best"),
         F.max(F.when(down, d)).alias("worst"),
     )
