@@ -102,8 +102,9 @@ def export_json(
     ``_manifest`` under ``path``; Spark readers skip folders starting with ``_``.
     """
     obs = Observation(f"export_{table_name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("row_count"))
-    observed.orderBy(*order_by).write.mode("overwrite").json(path)
+    # Observed above the sort, so the sort's sampling pass is not counted.
+    ordered = df.orderBy(*order_by).observe(obs, F.count(F.lit(1)).alias("row_count"))
+    ordered.write.mode("overwrite").json(path)
     row_count = int(obs.get["row_count"])
     spark = df.sparkSession
     manifest = spark.createDataFrame(
