@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,96 @@ def previous_in_series(
     joined = within.join(prev_day, [*keys, date], "left")
     prev = F.when(F.col("_first_of_day"), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
     return joined.select(*df.columns, prev.alias(alias))
+
+
+def _orderable_number(c: Column, kind: str) -> Column:
+    """A double that never decreases as ``c`` grows, for bucketing by value."""
+    if kind == "date":
+        return F.unix_date(c).cast("double")
+    if kind.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return c.cast("double")
+
+
+def _count_at_most(x: Column, bounds: Sequence[float], offset: int) -> Column:
+    """How many of the sorted ``bounds`` are ≤ x, as a balanced tree of comparisons."""
+    if not bounds:
+        return F.lit(offset)
+    mid = len(bounds) // 2
+    return F.when(x < F.lit(float(bounds[mid])), _count_at_most(x, bounds[:mid], offset)).otherwise(
+        _count_at_most(x, bounds[mid + 1 :], offset + mid + 1)
+    )
+
+
+def neighbour_in_order(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    alias: str,
+    forward: bool = False,
+    buckets: int = 64,
+) -> DataFrame:
+    """Add the previous (or with ``forward`` the next) row's ``value`` within ``by``, ordered by ``order``.
+
+    Equivalent to ``lag``/``lead`` over ``partitionBy(by).orderBy(order)``
+    (ascending, NULLs first after the first column), but no group is
+    sorted in one task. Rows are cut into ``buckets`` ranges of the first
+    order column, which must be non-NULL and numeric, a date or a timestamp:
+    the bounds are approximate quantiles, a list of ``buckets - 1`` numbers
+    computed by Spark. Each (bucket, group) is ordered on its own; its first
+    (or last) row takes its neighbour from the nearest non-empty bucket of
+    the same group through a table with at most one row per bucket and
+    group. Keys in ``by`` may be NULL.
+    """
+    first = order[0]
+    kind = dict(df.dtypes)[first]
+    x = _orderable_number(F.col(first), kind)
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", fractions, 0.001))) if buckets > 1 else []
+    bucketed = df.withColumn("_bucket", _count_at_most(x, bounds, 0))
+
+    cols = [F.col(c) for c in order]
+    within = Window.partitionBy("_bucket", *by).orderBy(*cols)
+    step = F.lead(value).over(within) if forward else F.lag(value).over(within)
+    # The row of each (bucket, group) that faces the neighbouring bucket: its last
+    # row when looking back, its first row when looking forward.
+    is_edge = (F.lead(F.lit(1)) if forward else F.lag(F.lit(1))).over(within).isNull()
+    facing = F.min_by(F.col(value), F.struct(*cols)) if forward else F.max_by(F.col(value), F.struct(*cols))
+    edges = bucketed.groupBy("_bucket", *by).agg(facing.alias("_edge"))
+    across = Window.partitionBy(*by).orderBy("_bucket")
+    carried = edges.select(
+        F.col("_bucket").alias("_c_bucket"),
+        *[F.col(k).alias(f"_c_{k}") for k in by],
+        (F.lead("_edge") if forward else F.lag("_edge")).over(across).alias("_carry"),
+    )
+    marked = bucketed.select("*", step.alias("_step"), is_edge.alias("_is_edge"))
+    cond = F.col("_bucket") == F.col("_c_bucket")
+    for k in by:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    joined = marked.join(carried, cond, "left")
+    neighbour = F.when(F.col("_is_edge"), F.col("_carry")).otherwise(F.col("_step"))
+    return joined.select(*df.columns, neighbour.alias(alias))
+
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Each row repeated ``times`` times (0 or NULL drops it), without building one huge array.
+
+    Counts up to ``chunk`` expand in place. Larger counts are cut into
+    chunks of at most ``chunk`` repeats, and the chunk rows are spread over
+    partitions by a hash before they expand, so a row repeated a billion
+    times is written by many tasks, none of which holds more than one
+    chunk's array.
+    """
+    n = F.coalesce(F.col(times).cast("bigint"), F.lit(0))
+    small = df.filter((n > 0) & (n <= chunk)).select(
+        *df.columns, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy")
+    )
+    chunks = df.filter(n > chunk).select(
+        *df.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(chunk)))).alias("_chunk")
+    )
+    size = F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * F.lit(chunk))
+    large = chunks.repartition("_chunk", *df.columns).select(
+        *df.columns, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_copy")
+    )
+    return small.unionByName(large).drop("_copy")

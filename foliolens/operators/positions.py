@@ -383,17 +383,18 @@ def position_momentum(holdings: DataFrame) -> DataFrame:
     )
 
 
-def position_lifecycle(positions: DataFrame) -> DataFrame:
+def position_lifecycle(positions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sequence number, age and duration of each holding row, with stage and phase.
 
     Stage: first row OPENED; last row CLOSED; quantity up INCREASED, down
     DECREASED; else a changed value REVALUED; else HELD. Phase: the first
     five rows EARLY; younger than half the duration GROWTH; rows with a
-    successor MATURITY; else EXIT.
+    successor MATURITY; else EXIT. ``carry`` names input columns passed
+    through at the end.
     """
     holding_all = whole(Window.partitionBy(*HOLDING))
     base = positions.select(
-        "position_id", "portfolio_id", "security_id", "position_date", "quantity", "market_value_usd",
+        "position_id", "portfolio_id", "security_id", "position_date", "quantity", "market_value_usd", *carry,
         F.row_number().over(by_holding()).cast("bigint").alias("row_number"),
         F.min("position_date").over(holding_all).alias("_first"),
         F.max("position_date").over(holding_all).alias("_last"),
@@ -428,13 +429,23 @@ def position_lifecycle(positions: DataFrame) -> DataFrame:
         duration.alias("duration_days"),
         stage.alias("stage"),
         phase.alias("phase"),
+        *carry,
     )
 
 
-def position_lifecycle_report(lifecycle: DataFrame) -> DataFrame:
-    return lifecycle.select(
-        "position_id", "portfolio_id", "security_id", "position_date", "quantity", "market_value_usd",
-        "row_number", "days_held", "duration_days", "stage", "phase",
+def position_lifecycle_report(holdings: DataFrame, securities: DataFrame) -> DataFrame:
+    """Lifecycle of every holding row with security attributes and the day's return in percent.
+
+    ``holdings`` carries per-holding returns (:func:`holding_returns`);
+    unknown securities keep NULL attributes.
+    """
+    lifecycle = position_lifecycle(holdings, carry=["daily_return"])
+    dims = securities.select("security_id", "ticker", "security_name", "asset_class", "sector")
+    return lifecycle.join(dims, "security_id", "left").select(
+        "position_id", "portfolio_id", "security_id", "ticker", "security_name", "asset_class", "sector",
+        "position_date", "quantity", "market_value_usd",
+        percent("daily_return").alias("daily_return_pct"),
+        "days_held", "duration_days", "stage", "phase",
     )
 
 
@@ -461,13 +472,14 @@ def holding_performance_summary(returns: DataFrame) -> DataFrame:
     )
 
 
-def top_performers(holdings: DataFrame) -> DataFrame:
+def top_performers(holdings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per date across all portfolios: ranks by return and pnl and a performance tier.
 
     Ranks put NULLs last and share ranks for ties. Tiers use row numbers by
     return with position id as the tie-break: best five TOP_5_PERFORMERS,
     best ten TOP_10_PERFORMERS, worst five BOTTOM_5_PERFORMERS, worst ten
-    BOTTOM_10_PERFORMERS, else MIDDLE_PERFORMERS.
+    BOTTOM_10_PERFORMERS, else MIDDLE_PERFORMERS. ``carry`` names input
+    columns passed through at the end.
     """
     r = F.col("daily_return")
     by_day = Window.partitionBy("position_date")
@@ -481,6 +493,7 @@ def top_performers(holdings: DataFrame) -> DataFrame:
         rounded(F.sum(r).over(trailing(by_holding(), 20)), 8).alias("return_20d"),
         best.alias("_best"),
         worst.alias("_worst"),
+        *carry,
     )
     tier = label(
         [
@@ -493,12 +506,22 @@ def top_performers(holdings: DataFrame) -> DataFrame:
     )
     return base.select(
         "position_id", "position_date", "portfolio_id", "security_id", "daily_return", "daily_pnl",
-        "return_rank_desc", "return_rank_asc", "pnl_rank", "return_20d", tier.alias("tier"),
+        "return_rank_desc", "return_rank_asc", "pnl_rank", "return_20d", tier.alias("tier"), *carry,
     )
 
 
-def top_performers_report(ranked: DataFrame) -> DataFrame:
-    return ranked.select(
-        "position_id", "position_date", "portfolio_id", "security_id", "daily_return", "daily_pnl",
-        "return_rank_desc", "return_rank_asc", "pnl_rank", "return_20d", "tier",
+def top_performers_report(holdings: DataFrame, securities: DataFrame) -> DataFrame:
+    """Every holding row of each date with security attributes, returns in percent and its tier.
+
+    All tiers are kept, the middle included; unknown securities keep NULL
+    attributes.
+    """
+    ranked = top_performers(holdings, carry=["market_value_usd"])
+    dims = securities.select("security_id", "ticker", "security_name", "asset_class", "sector")
+    return ranked.join(dims, "security_id", "left").select(
+        "position_id", "portfolio_id", "security_id", "ticker", "security_name", "asset_class", "sector",
+        "position_date", "market_value_usd",
+        percent("daily_return").alias("daily_return_pct"),
+        percent("return_20d").alias("return_20d_pct"),
+        "tier",
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolens.functions.columns import ratio
+from foliolens.functions.series import neighbour_in_order, repeat_rows
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -158,26 +159,37 @@ def check_sequence(
     step: int = 1,
     by: Sequence[str] = (),
     unit: str = "DAY",
+    buckets: int = 64,
 ) -> DataFrame:
-    """Rows whose value is not the previous value plus ``step``.
+    """Rows whose value is not the previous value plus ``step``, ordered by value within ``by``.
 
     Works on numbers and on dates and timestamps (``unit`` names the step's
-    unit for those). Repeated values and gaps both show. Without ``by`` the
-    whole table is one ordered sequence, which one task must sort.
+    unit for those). Repeated values and gaps both show: a value held by n
+    rows is listed n − 1 times with itself as the previous value, and once
+    more when it does not follow the previous distinct value. NULL values
+    are skipped. Copies are counted before anything is ordered, and the
+    distinct values are ordered in ``buckets`` value ranges, so neither a
+    hot group nor the ungrouped case sorts in one task.
     """
     c = F.col(column)
-    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(c)
-    prev = F.lag(column).over(w)
-    with_prev = df.select(*by, column, prev.alias(f"previous_{column}"))
-    p = F.col(f"previous_{column}")
+    prev_name = f"previous_{column}"
     kind = dict(df.dtypes)[column]
-    if kind == "date" and unit.upper() == "DAY":
-        expected = F.date_add(p, step)
-    elif kind in ("date", "timestamp", "timestamp_ntz"):
-        expected = F.timestamp_add(unit.upper(), F.lit(step), p)
-    else:
-        expected = p + F.lit(step)
-    return with_prev.filter(p.isNotNull() & (c != expected))
+
+    def expected(prev: Column) -> Column:
+        if kind == "date" and unit.upper() == "DAY":
+            return F.date_add(prev, step)
+        if kind in ("date", "timestamp", "timestamp_ntz"):
+            return F.timestamp_add(unit.upper(), F.lit(step), prev)
+        return prev + F.lit(step)
+
+    counts = df.filter(c.isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = neighbour_in_order(counts, by, [column], column, prev_name, buckets=buckets)
+    p = F.col(prev_name)
+    breaks = ordered.filter(p.isNotNull() & (c != expected(p))).select(*by, column, prev_name)
+    repeats = counts.filter((F.col("_copies") > 1) & (c != expected(c))).select(
+        *by, column, (F.col("_copies") - 1).alias("_repeats")
+    )
+    return breaks.unionByName(repeat_rows(repeats, "_repeats").select(*by, column, c.alias(prev_name)))
 
 
 def check_disjoint_ranges(
@@ -187,33 +199,48 @@ def check_disjoint_ranges(
     by: Sequence[str] = (),
     gaps: str = "allowed",
     allow_empty: bool = False,
+    buckets: int = 64,
 ) -> DataFrame:
     """Ranges that are malformed or overlap (or touch, or leave gaps) the next range.
 
     Each range needs lo < hi (lo ≤ hi with ``allow_empty``); NULL bounds
     fail. Ordered by (lo, hi) within the group, hi must be ≤ the next lo
     when gaps are "allowed", = it when "not_allowed", and < it when
-    "required". Output rows carry the next lo and the failed rule.
+    "required". Output rows carry the next lo and the failed rule. Rows with
+    a NULL lower bound are listed as null_bound and take no part in the
+    ordering. Repeated ranges are counted before ordering: of n equal rows,
+    n − 1 have the same range next. Distinct ranges are ordered in
+    ``buckets`` ranges of lo, so no group is sorted in one task.
     """
-    w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(lo, hi)
-    nxt = F.lead(lo).over(w)
-    with_next = df.select(*by, lo, hi, nxt.alias(f"next_{lo}"))
-    lo_c, hi_c, n = F.col(lo), F.col(hi), F.col(f"next_{lo}")
-    well_formed = (lo_c <= hi_c) if allow_empty else (lo_c < hi_c)
-    if gaps == "allowed":
-        fits = hi_c <= n
-    elif gaps == "not_allowed":
-        fits = hi_c == n
-    elif gaps == "required":
-        fits = hi_c < n
-    else:
+    if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError(f"gaps must be allowed, not_allowed or required, not {gaps!r}")
-    reason = (
-        F.when(lo_c.isNull() | hi_c.isNull(), F.lit("null_bound"))
-        .when(~well_formed, F.lit("lower_not_below_upper"))
-        .when(n.isNotNull() & ~fits, F.lit(f"next_range_gap_rule_{gaps}"))
-    )
-    return with_next.withColumn("violation", reason).filter(F.col("violation").isNotNull())
+    lo_c, hi_c = F.col(lo), F.col(hi)
+    next_name = f"next_{lo}"
+    well_formed = (lo_c <= hi_c) if allow_empty else (lo_c < hi_c)
+
+    def fits(n: Column) -> Column:
+        if gaps == "allowed":
+            return hi_c <= n
+        if gaps == "not_allowed":
+            return hi_c == n
+        return hi_c < n
+
+    def violation(n: Column) -> Column:
+        return (
+            F.when(lo_c.isNull() | hi_c.isNull(), F.lit("null_bound"))
+            .when(~well_formed, F.lit("lower_not_below_upper"))
+            .when(n.isNotNull() & ~fits(n), F.lit(f"next_range_gap_rule_{gaps}"))
+        )
+
+    no_lower = df.filter(lo_c.isNull()).select(*by, lo, hi, F.lit(None).cast(df.schema[lo].dataType).alias(next_name))
+    counts = df.filter(lo_c.isNotNull()).groupBy(*by, lo, hi).agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = neighbour_in_order(counts, by, [lo, hi], lo, next_name, forward=True, buckets=buckets)
+    last_copy = ordered.select(*by, lo, hi, next_name)
+    repeats = counts.filter(F.col("_copies") > 1).select(
+        *by, lo, hi, lo_c.alias(next_name), (F.col("_copies") - 1).alias("_repeats")
+    ).filter(violation(F.col(next_name)).isNotNull())
+    rows = no_lower.unionByName(last_copy).unionByName(repeat_rows(repeats, "_repeats").drop("_repeats"))
+    return rows.withColumn("violation", violation(F.col(next_name))).filter(F.col("violation").isNotNull())
 
 
 def _counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:

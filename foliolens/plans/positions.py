@@ -13,9 +13,12 @@ def staged_positions(spark: SparkSession, location: str) -> DataFrame:
     return stg.clean_positions(read_source_table(spark, location, "positions_daily"))
 
 
+def staged_securities(spark: SparkSession, location: str) -> DataFrame:
+    return stg.clean_securities(read_source_table(spark, location, "securities"))
+
+
 def enriched_positions(spark: SparkSession, location: str) -> DataFrame:
-    securities = stg.clean_securities(read_source_table(spark, location, "securities"))
-    return ps.enrich_positions(staged_positions(spark, location), securities)
+    return ps.enrich_positions(staged_positions(spark, location), staged_securities(spark, location))
 
 
 def position_returns(spark: SparkSession, location: str) -> DataFrame:
@@ -90,3 +93,18 @@ def performance_drivers_report(spark: SparkSession, location: str) -> DataFrame:
 
 def position_attribution_report(spark: SparkSession, location: str) -> DataFrame:
     return ps.position_attribution_report(ps.position_attribution(position_returns(spark, location)))
+
+
+def position_returns_by_holding(spark: SparkSession, location: str) -> DataFrame:
+    """The position snapshot with returns that follow each holding (portfolio and security)."""
+    return ps.position_snapshot(
+        ps.position_returns(enriched_positions(spark, location), series_keys=("portfolio_id", "security_id"))
+    )
+
+
+def position_lifecycle_report(spark: SparkSession, location: str) -> DataFrame:
+    return ps.position_lifecycle_report(holding_returns(spark, location), staged_securities(spark, location))
+
+
+def top_performers_report(spark: SparkSession, location: str) -> DataFrame:
+    return ps.top_performers_report(holding_returns(spark, location), staged_securities(spark, location))
