@@ -50,14 +50,40 @@ def _orderable_number(c: Column, kind: str) -> Column:
     return c.cast("double")
 
 
-def _count_at_most(x: Column, bounds: Sequence[float], offset: int) -> Column:
-    """How many of the sorted ``bounds`` are ≤ x, as a balanced tree of comparisons."""
-    if not bounds:
-        return F.lit(offset)
-    mid = len(bounds) // 2
-    return F.when(x < F.lit(float(bounds[mid])), _count_at_most(x, bounds[:mid], offset)).otherwise(
-        _count_at_most(x, bounds[mid + 1 :], offset + mid + 1)
-    )
+def _count_at_most(x: Column, bounds: Column, lo: int, hi: int) -> Column:
+    """How many of the sorted ``bounds[lo:hi]`` are ≤ x, as a balanced tree of comparisons."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x < bounds[mid], _count_at_most(x, bounds, lo, mid)).otherwise(_count_at_most(x, bounds, mid + 1, hi))
+
+
+def with_value_buckets(df: DataFrame, group: Sequence[str], value: str, buckets: int = 64) -> DataFrame:
+    """Add ``_bucket``: an order-preserving range number of ``value`` within each group.
+
+    The bounds are approximate quantiles of each group's values,
+    ``buckets - 1`` numbers per group, computed in the same plan by an
+    aggregate that combines partial results, and joined to the rows on the
+    group keys (NULL keys included). Equal values always share a bucket, and
+    a larger value never lands in a smaller bucket. ``value`` must be
+    numeric, a date or a timestamp.
+    """
+    x = _orderable_number(F.col(value), dict(df.dtypes)[value])
+    n = max(buckets - 1, 0)
+    if n == 0:
+        return df.withColumn("_bucket", F.lit(0))
+    fractions = [i / buckets for i in range(1, buckets)]
+    keys = list(group) or ["_all"]
+    src = df if group else df.withColumn("_all", F.lit(0))
+    bounds = src.groupBy(*keys).agg(F.percentile_approx(x, fractions, 1000).alias("_bounds"))
+    bounds = bounds.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "_bounds")
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_q_{k}"))
+        cond = c if cond is None else cond & c
+    joined = src.join(bounds if group else F.broadcast(bounds), cond, "left")
+    bucket = F.coalesce(_count_at_most(x, F.col("_bounds"), 0, n), F.lit(0))
+    return joined.select(*df.columns, bucket.alias("_bucket"))
 
 
 def neighbour_in_order(
@@ -81,12 +107,7 @@ def neighbour_in_order(
     the same group through a table with at most one row per bucket and
     group. Keys in ``by`` may be NULL.
     """
-    first = order[0]
-    kind = dict(df.dtypes)[first]
-    x = _orderable_number(F.col(first), kind)
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", fractions, 0.001))) if buckets > 1 else []
-    bucketed = df.withColumn("_bucket", _count_at_most(x, bounds, 0))
+    bucketed = with_value_buckets(df, by, order[0], buckets)
 
     cols = [F.col(c) for c in order]
     within = Window.partitionBy("_bucket", *by).orderBy(*cols)
@@ -132,3 +153,68 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
         *df.columns, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_copy")
     )
     return small.unionByName(large).drop("_copy")
+
+
+def magnitude_bucket(c: Column, steps_per_octave: int = 16) -> Column:
+    """An order-preserving bucket of a number from its sign and binary magnitude.
+
+    Each power-of-two range of the absolute value is cut into
+    ``steps_per_octave`` equal parts, so a bucket spans a fixed relative
+    width whatever the data; zero has its own bucket, negative numbers
+    mirror positive ones. Needs no pass over the data. A value that
+    ``log2`` places one power off, next to an exact power of two, lands in
+    the same bucket as its true one, so the order still holds.
+    """
+    x = c.cast("double")
+    ax = F.abs(x)
+    e = F.floor(F.log2(ax))
+    k = F.floor(F.lit(float(steps_per_octave)) * ax / F.pow(F.lit(2.0), e)) + F.lit(steps_per_octave) * (e - 1)
+    shifted = k + F.lit(steps_per_octave * 1100)
+    return F.when(x > 0, shifted).when(x < 0, -shifted).otherwise(F.lit(0)).cast("bigint")
+
+
+def rank_counts(df: DataFrame, group: Sequence[str], value: str, steps_per_octave: int = 16) -> DataFrame:
+    """Per group and distinct ``value``: how many rows hold a greater and a smaller value.
+
+    ``1 + greater`` is the rank by value descending and ``1 + smaller`` the
+    rank ascending, both with NULLs last. One extra row per group has a NULL
+    value and both counts equal to the group's non-NULL rows, which is the
+    rank of the NULL rows. Join it back on (group, value) NULL-safely.
+    ``value`` must be numeric.
+
+    Nothing orders a whole group: rows collapse to distinct values first
+    (ties held by many rows become one row), the distinct values are cut
+    into magnitude buckets (:func:`magnitude_bucket`), and counts run within
+    each (group, bucket) plus a per-bucket total carried from the buckets
+    before it.
+    """
+    v = F.col(value)
+    distinct = df.filter(v.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_equal"))
+    bucketed = distinct.withColumn("_bucket", magnitude_bucket(F.col(value), steps_per_octave))
+    per_bucket = bucketed.groupBy(*group, "_bucket").agg(F.sum("_equal").alias("_in_bucket"))
+    by_group = Window.partitionBy(*group)
+    earlier = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_bucket.select(
+        *[F.col(k).alias(f"_t_{k}") for k in group],
+        F.col("_bucket").alias("_t_bucket"),
+        F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_below_bucket"),
+        F.sum("_in_bucket").over(by_group).alias("_non_null"),
+    )
+    within = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.select("*", F.coalesce(F.sum("_equal").over(within), F.lit(0)).alias("_below_in_bucket"))
+    cond = F.col("_bucket") == F.col("_t_bucket")
+    for k in group:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    smaller = F.col("_below_bucket") + F.col("_below_in_bucket")
+    counted = ranked.join(totals, cond).select(
+        *group, value,
+        smaller.alias("smaller"),
+        (F.col("_non_null") - smaller - F.col("_equal")).alias("greater"),
+    )
+    nulls = totals.groupBy(*[f"_t_{k}" for k in group]).agg(F.max("_non_null").alias("_n")).select(
+        *[F.col(f"_t_{k}").alias(k) for k in group],
+        F.lit(None).cast(df.schema[value].dataType).alias(value),
+        F.col("_n").alias("smaller"),
+        F.col("_n").alias("greater"),
+    )
+    return counted.unionByName(nulls)

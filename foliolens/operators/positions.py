@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolens.functions.columns import label, percent, ratio, rounded, running, series, trailing, whole
-from foliolens.functions.series import previous_in_series
+from foliolens.functions.series import previous_in_series, rank_counts
 
 
 def by_portfolio_day():
@@ -480,21 +480,39 @@ def top_performers(holdings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     best ten TOP_10_PERFORMERS, worst five BOTTOM_5_PERFORMERS, worst ten
     BOTTOM_10_PERFORMERS, else MIDDLE_PERFORMERS. ``carry`` names input
     columns passed through at the end.
+
+    A date holds every holding of every portfolio, so no step sorts a
+    whole date: ranks come from counts of greater and smaller values
+    (:func:`foliolens.functions.series.rank_counts`), and the tiers from the
+    ten best and worst rows per date, which Spark's window group limit
+    keeps per task before the shuffle. The tier table holds at most twenty
+    rows per date, so it is broadcast.
     """
-    r = F.col("daily_return")
+    r, pnl = F.col("daily_return"), F.col("daily_pnl")
     by_day = Window.partitionBy("position_date")
-    best = F.row_number().over(by_day.orderBy(r.desc_nulls_last(), "position_id"))
-    worst = F.row_number().over(by_day.orderBy(r.asc_nulls_last(), "position_id"))
     base = holdings.select(
         "position_id", "position_date", "portfolio_id", "security_id", "daily_return", "daily_pnl",
-        F.rank().over(by_day.orderBy(r.desc_nulls_last())).cast("bigint").alias("return_rank_desc"),
-        F.rank().over(by_day.orderBy(r.asc_nulls_last())).cast("bigint").alias("return_rank_asc"),
-        F.rank().over(by_day.orderBy(F.col("daily_pnl").desc_nulls_last())).cast("bigint").alias("pnl_rank"),
         rounded(F.sum(r).over(trailing(by_holding(), 20)), 8).alias("return_20d"),
-        best.alias("_best"),
-        worst.alias("_worst"),
         *carry,
     )
+    best = holdings.withColumn("_best", F.row_number().over(by_day.orderBy(r.desc_nulls_last(), "position_id")))
+    worst = holdings.withColumn("_worst", F.row_number().over(by_day.orderBy(r.asc_nulls_last(), "position_id")))
+    tiers = (
+        best.filter(F.col("_best") <= 10).select("position_id", "_best")
+        .join(worst.filter(F.col("_worst") <= 10).select("position_id", "_worst"), "position_id", "full")
+    )
+    by_return = rank_counts(holdings, ["position_date"], "daily_return").select(
+        F.col("position_date").alias("_r_date"), F.col("daily_return").alias("_r_value"),
+        "greater", "smaller",
+    )
+    by_pnl = rank_counts(holdings, ["position_date"], "daily_pnl").select(
+        F.col("position_date").alias("_p_date"), F.col("daily_pnl").alias("_p_value"), F.col("greater").alias("_p_greater"),
+    )
+    ranked = (
+        base.join(by_return, (F.col("position_date") == F.col("_r_date")) & r.eqNullSafe(F.col("_r_value")), "left")
+        .join(by_pnl, (F.col("position_date") == F.col("_p_date")) & pnl.eqNullSafe(F.col("_p_value")), "left")
+        .join(F.broadcast(tiers), "position_id", "left")
+    )
     tier = label(
         [
             (F.col("_best") <= 5, "TOP_5_PERFORMERS"),
@@ -504,9 +522,12 @@ def top_performers(holdings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         ],
         "MIDDLE_PERFORMERS",
     )
-    return base.select(
+    return ranked.select(
         "position_id", "position_date", "portfolio_id", "security_id", "daily_return", "daily_pnl",
-        "return_rank_desc", "return_rank_asc", "pnl_rank", "return_20d", tier.alias("tier"), *carry,
+        (F.coalesce("greater", F.lit(0)) + 1).cast("bigint").alias("return_rank_desc"),
+        (F.coalesce("smaller", F.lit(0)) + 1).cast("bigint").alias("return_rank_asc"),
+        (F.coalesce("_p_greater", F.lit(0)) + 1).cast("bigint").alias("pnl_rank"),
+        "return_20d", tier.alias("tier"), *carry,
     )
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from foliolens.functions.series import neighbour_in_order, repeat_rows
+from foliolens.functions.series import magnitude_bucket, neighbour_in_order, rank_counts, repeat_rows
 from foliolens.operators import quality as dq
 
 
@@ -107,3 +107,27 @@ def test_repeat_rows_expands_large_counts_in_chunks(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", None), ("d", 25)], "k string, n int")
     got = Counter(r.k for r in repeat_rows(df, "n", chunk=4).collect())
     assert got == {"a": 3, "d": 25}
+
+
+def test_magnitude_bucket_keeps_order(spark):
+    rng = random.Random(3)
+    values = [0.0, 1.0, -1.0, 2.0, 0.5, 1e-300, -1e300, 3.999999999999, 4.0, 4.000000000001]
+    values += [2.0**k * (1 - 1e-16) for k in range(-40, 40)] + [2.0**k for k in range(-40, 40)]
+    values += [rng.uniform(-1e6, 1e6) for _ in range(500)] + [rng.uniform(-1e-3, 1e-3) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    pairs = sorted((r.v, r.b) for r in df.select("v", magnitude_bucket(df.v).alias("b")).collect())
+    assert all(b1 <= b2 for (_, b1), (_, b2) in zip(pairs, pairs[1:]))
+
+
+def test_rank_counts_match_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["d1", "d2", None]), rng.choice([None, 0.0, rng.uniform(-0.05, 0.05)])) for _ in range(2000)]
+    rows += [("d1", 0.0)] * 500
+    df = spark.createDataFrame(rows, "d string, r double")
+    got = {(x.d, x.r): (x.greater, x.smaller) for x in rank_counts(df, ["d"], "r").collect()}
+    for d in {d for d, _ in rows}:
+        vals = [r for g, r in rows if g == d and r is not None]
+        for v in set(vals):
+            assert got[(d, v)] == (sum(x > v for x in vals), sum(x < v for x in vals))
+        if vals:
+            assert got[(d, None)] == (len(vals), len(vals))
