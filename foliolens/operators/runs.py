@@ -570,11 +570,14 @@ def critical_path(clean: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
     Models are resolved in rounds, as in a topological sort run on all runs
     at once: a model is resolved once all its upstream models are, and its
-    path time is its own time plus the largest upstream path time. Models
+    path time is its own time plus the largest upstream path time. Each
+    round joins only the models resolved in the round before to their
+    downstream edges and adds what they bring to a running count and
+    maximum per model, so all rounds together touch each edge once. Models
     still unresolved when a round resolves nothing sit on or below a cycle
     and get NULL. Each round's state is checkpointed, so lineage stays
     short; this needs ``spark.checkpoint.dir`` (or a checkpoint folder set
-    on the context).
+    on the context). ``max_rounds`` bounds the loop.
     """
     spark = clean.sparkSession
     from foliolens.session import checkpoint_dir
@@ -589,34 +592,42 @@ def critical_path(clean: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     indegree = edges.groupBy("run_id", F.col("downstream").alias("model_name")).agg(F.count(F.lit(1)).alias("_deg"))
     state = (
         nodes.join(indegree, ["run_id", "model_name"], "left")
-        .select("run_id", "model_name", "own_time", F.coalesce("_deg", F.lit(0)).alias("_deg"))
+        .select(
+            "run_id", "model_name", "own_time",
+            F.coalesce("_deg", F.lit(0)).alias("_deg"),
+            F.lit(0).cast("bigint").alias("_seen"),
+            F.lit(None).cast("double").alias("_best"),
+        )
         .withColumn("path_time", F.when(F.col("_deg") == 0, F.col("own_time")))
+        .withColumn("_round", F.when(F.col("_deg") == 0, F.lit(0)))
         .checkpoint(eager=True)
     )
     edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        done = state.filter(F.col("path_time").isNotNull()).select(
+    for round_no in range(1, max_rounds + 1):
+        frontier = state.filter(F.col("_round") == round_no - 1).select(
             "run_id", F.col("model_name").alias("upstream"), F.col("path_time").alias("_up_path")
         )
-        reached = edges.join(done, ["run_id", "upstream"]).groupBy("run_id", F.col("downstream").alias("model_name")).agg(
-            F.count(F.lit(1)).alias("_resolved"), F.max("_up_path").alias("_best_up")
-        )
-        new_state = (
+        reached = edges.join(frontier, ["run_id", "upstream"]).groupBy(
+            "run_id", F.col("downstream").alias("model_name")
+        ).agg(F.count(F.lit(1)).alias("_new_seen"), F.max("_up_path").alias("_new_best"))
+        seen = F.col("_seen") + F.coalesce("_new_seen", F.lit(0))
+        best = F.greatest("_best", "_new_best")
+        completes = F.col("path_time").isNull() & (seen == F.col("_deg"))
+        state = (
             state.join(reached, ["run_id", "model_name"], "left")
             .select(
                 "run_id", "model_name", "own_time", "_deg",
-                F.coalesce(
-                    F.col("path_time"),
-                    F.when(F.col("_resolved") == F.col("_deg"), F.col("own_time") + F.col("_best_up")),
-                ).alias("path_time"),
+                seen.alias("_seen"),
+                best.alias("_best"),
+                F.when(completes, F.col("own_time") + best).otherwise(F.col("path_time")).alias("path_time"),
+                F.when(completes, F.lit(round_no)).otherwise(F.col("_round")).alias("_round"),
             )
             .checkpoint(eager=True)
         )
-        before = state.filter(F.col("path_time").isNotNull()).count()
-        after = new_state.filter(F.col("path_time").isNotNull()).count()
-        state = new_state
-        if after == before:
+        if state.filter(F.col("_round") == round_no).isEmpty():
             break
+    else:
+        raise RuntimeError(f"critical_path did not settle within {max_rounds} rounds")
     return state.select("run_id", "model_name", "own_time", rounded("path_time", 4).alias("path_time"))
 
 
