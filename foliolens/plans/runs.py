@@ -123,3 +123,8 @@ def report_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def report_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return reports.report_quarantine(read_source_table(spark, location, "run_reports"))
+
+
+def validate_run_records(spark: SparkSession, location: str) -> DataFrame:
+    """Every problem found in the received run reports, one row per finding."""
+    return reports.validate_reports(read_source_table(spark, location, "run_reports"))
