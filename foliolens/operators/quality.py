@@ -244,13 +244,19 @@ def check_disjoint_ranges(
 
 
 def _counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    grouped = df.groupBy(*by) if by else df.groupBy()
-    return grouped.agg(F.count(F.lit(1)).cast("bigint").alias(name))
+    """Row count per group; without groups, one row keyed by a constant so both sides still join on a key."""
+    if not by:
+        return df.groupBy(F.lit(0).alias("_all")).agg(F.count(F.lit(1)).cast("bigint").alias(name))
+    return df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
 def _null_safe_full_join(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
-        return a.crossJoin(b)
+        joined = a.join(b, "_all", "full")
+        return joined.select(
+            F.coalesce("count_a", F.lit(0)).cast("bigint").alias("count_a"),
+            F.coalesce("count_b", F.lit(0)).cast("bigint").alias("count_b"),
+        )
     left = a.select(*[F.col(k).alias(f"_a_{k}") for k in by], "count_a")
     right = b.select(*[F.col(k).alias(f"_b_{k}") for k in by], "count_b")
     cond = None

@@ -135,3 +135,15 @@ def test_tables_equal_and_frequencies(spark):
     assert diff == [("a_minus_b", 2), ("b_minus_a", 3)]
     freq = sorted((r.side, r.i, r.row_count) for r in dq.check_same_frequencies(a, "i", b).collect())
     assert freq == [("a", 1, 2), ("a", 2, 1), ("b", 1, 1), ("b", 3, 1)]
+
+
+def test_row_count_checks_without_groups(spark):
+    a = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    b = spark.createDataFrame([(1,)], "x int")
+    empty = spark.createDataFrame([], "x int")
+    assert [tuple(r) for r in dq.check_equal_rowcount(a, b).collect()] == [(3, 1, 2)]
+    assert dq.check_equal_rowcount(a, a).count() == 0
+    assert [tuple(r) for r in dq.check_fewer_rows(a, b).collect()] == [(3, 1, 2)]
+    assert [tuple(r) for r in dq.check_fewer_rows(b, b).collect()] == [(1, 1, 1)]
+    assert dq.check_fewer_rows(empty, b).count() == 0
+    assert [tuple(r) for r in dq.check_equal_rowcount(empty, b).collect()] == [(0, 1, 1)]
