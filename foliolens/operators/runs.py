@@ -664,11 +664,13 @@ def estimate_scan_bytes(clean: DataFrame, row_width: int = 500, widths: DataFram
 
     ``widths`` may give a row width per model (model_name, row_width), for
     example summed from a column catalog; other models use ``row_width``.
+    It is joined without a hint: Spark broadcasts it when its measured size
+    allows and shuffles otherwise.
     """
     base = clean.select("run_id", "model_name", "raw_bytes_scanned", "rows_produced")
     width = F.lit(row_width)
     if widths is not None:
-        base = base.join(F.broadcast(widths.select("model_name", "row_width")), "model_name", "left")
+        base = base.join(widths.select("model_name", "row_width"), "model_name", "left")
         width = F.coalesce(F.col("row_width"), width)
     measured = F.col("raw_bytes_scanned")
     return base.select(
