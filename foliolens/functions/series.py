@@ -75,7 +75,8 @@ def with_value_buckets(df: DataFrame, group: Sequence[str], value: str, buckets:
     fractions = [i / buckets for i in range(1, buckets)]
     keys = list(group) or ["_all"]
     src = df if group else df.withColumn("_all", F.lit(0))
-    bounds = src.groupBy(*keys).agg(F.percentile_approx(x, fractions, 1000).alias("_bounds"))
+    # Bucket edges need only rough quantiles; a 1% error keeps the per-group state small.
+    bounds = src.groupBy(*keys).agg(F.percentile_approx(x, fractions, 100).alias("_bounds"))
     bounds = bounds.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "_bounds")
     cond = None
     for k in keys:
