@@ -178,44 +178,43 @@ def rank_counts(df: DataFrame, group: Sequence[str], value: str, steps_per_octav
     """Per group and distinct ``value``: how many rows hold a greater and a smaller value.
 
     ``1 + greater`` is the rank by value descending and ``1 + smaller`` the
-    rank ascending, both with NULLs last. One extra row per group has a NULL
-    value and both counts equal to the group's non-NULL rows, which is the
-    rank of the NULL rows. Join it back on (group, value) NULL-safely.
-    ``value`` must be numeric.
+    rank ascending, both with NULLs last: the NULL value's row carries the
+    group's count of non-NULL rows in both. Join it back on (group, value)
+    NULL-safely. ``value`` must be numeric.
 
     Nothing orders a whole group: rows collapse to distinct values first
     (ties held by many rows become one row), the distinct values are cut
-    into magnitude buckets (:func:`magnitude_bucket`), and counts run within
-    each (group, bucket) plus a per-bucket total carried from the buckets
-    before it.
+    into magnitude buckets (:func:`magnitude_bucket`, NULL last), and counts
+    run within each (group, bucket); a table with one row per bucket and
+    group carries the totals of the buckets before it.
     """
     v = F.col(value)
-    distinct = df.filter(v.isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_equal"))
-    bucketed = distinct.withColumn("_bucket", magnitude_bucket(F.col(value), steps_per_octave))
-    per_bucket = bucketed.groupBy(*group, "_bucket").agg(F.sum("_equal").alias("_in_bucket"))
+    null_bucket = F.lit(2**62)
+    distinct = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_equal"))
+    bucketed = distinct.withColumn(
+        "_bucket", F.when(v.isNull(), null_bucket).otherwise(magnitude_bucket(v, steps_per_octave))
+    )
+    in_bucket = Window.partitionBy(*group, "_bucket")
+    before_in_bucket = in_bucket.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.select(
+        *group, value, "_bucket", "_equal",
+        F.coalesce(F.sum("_equal").over(before_in_bucket), F.lit(0)).alias("_below_in_bucket"),
+        F.sum("_equal").over(in_bucket).alias("_in_bucket"),
+    )
+    per_bucket = ranked.groupBy(*group, "_bucket").agg(F.max("_in_bucket").alias("_in_bucket"))
     by_group = Window.partitionBy(*group)
     earlier = by_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = per_bucket.select(
         *[F.col(k).alias(f"_t_{k}") for k in group],
         F.col("_bucket").alias("_t_bucket"),
         F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0)).alias("_below_bucket"),
-        F.sum("_in_bucket").over(by_group).alias("_non_null"),
+        F.coalesce(
+            F.sum(F.when(F.col("_bucket") != null_bucket, F.col("_in_bucket"))).over(by_group), F.lit(0)
+        ).alias("_non_null"),
     )
-    within = Window.partitionBy(*group, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.select("*", F.coalesce(F.sum("_equal").over(within), F.lit(0)).alias("_below_in_bucket"))
     cond = F.col("_bucket") == F.col("_t_bucket")
     for k in group:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
     smaller = F.col("_below_bucket") + F.col("_below_in_bucket")
-    counted = ranked.join(totals, cond).select(
-        *group, value,
-        smaller.alias("smaller"),
-        (F.col("_non_null") - smaller - F.col("_equal")).alias("greater"),
-    )
-    nulls = totals.groupBy(*[f"_t_{k}" for k in group]).agg(F.max("_non_null").alias("_n")).select(
-        *[F.col(f"_t_{k}").alias(k) for k in group],
-        F.lit(None).cast(df.schema[value].dataType).alias(value),
-        F.col("_n").alias("smaller"),
-        F.col("_n").alias("greater"),
-    )
-    return counted.unionByName(nulls)
+    greater = F.when(v.isNull(), smaller).otherwise(F.col("_non_null") - smaller - F.col("_equal"))
+    return ranked.join(totals, cond).select(*group, value, smaller.alias("smaller"), greater.alias("greater"))
