@@ -73,10 +73,40 @@ def clean_runs(runs: DataFrame, price: float = STANDARD_PRICE) -> DataFrame:
     return out.withColumn("estimated_credits", c).withColumn("estimated_cost_usd", cost(c, price))
 
 
-def metric_status(raw: str) -> Column:
-    """null_value, invalid, zero_time or success for a raw numeric metric."""
+def metric_status(raw: str, zero: str = "zero_time") -> Column:
+    """null_value, invalid, ``zero`` or success for a raw numeric metric."""
     x = F.col(raw)
-    return label([(x.isNull(), "null_value"), (x < 0, "invalid"), (x == 0, "zero_time")], "success")
+    return label([(x.isNull(), "null_value"), (x < 0, "invalid"), (x == 0, zero)], "success")
+
+
+def clean_run_metrics(clean: DataFrame) -> DataFrame:
+    """Per run and model: the cleaned time, rows and bytes with the status of each raw value.
+
+    A NULL or negative raw value became 0; its status says why: null_value,
+    invalid, zero_time or zero_rows, else success. kpi_data_complete is
+    true when both time and row count were usable.
+    """
+    return clean.select(
+        "run_id", "pipeline", "model_name", "model_layer",
+        "execution_time", metric_status("raw_execution_time").alias("time_status"),
+        "rows_produced", metric_status("raw_rows_produced", "zero_rows").alias("rows_status"),
+        "bytes_scanned", "kpi_data_complete",
+    )
+
+
+def estimate_cost(clean: DataFrame, standard: float = STANDARD_PRICE, enterprise: float = ENTERPRISE_PRICE) -> DataFrame:
+    """Per run and model: credits for the bytes scanned and their cost at the standard and enterprise prices.
+
+    credits = bytes / (10 × 2³⁰) rounded to 4 places; each cost is the
+    rounded credits × the price per credit, rounded to cents.
+    """
+    c = credits(F.col("bytes_scanned"))
+    return clean.select(
+        "run_id", "pipeline", "model_name", "bytes_scanned",
+        c.alias("credits"),
+        cost(c, standard).alias("cost_standard_usd"),
+        cost(c, enterprise).alias("cost_enterprise_usd"),
+    )
 
 
 def _exact_sum(c: str | Column, scale: int = 6) -> Column:

@@ -128,3 +128,11 @@ def report_quarantine(spark: SparkSession, location: str) -> DataFrame:
 def validate_run_records(spark: SparkSession, location: str) -> DataFrame:
     """Every problem found in the received run reports, one row per finding."""
     return reports.validate_reports(read_source_table(spark, location, "run_reports"))
+
+
+def clean_run_metrics(spark: SparkSession, location: str) -> DataFrame:
+    return rh.clean_run_metrics(cleaned_runs(spark, location))
+
+
+def estimate_cost(spark: SparkSession, location: str) -> DataFrame:
+    return rh.estimate_cost(cleaned_runs(spark, location))
