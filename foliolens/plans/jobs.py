@@ -51,6 +51,7 @@ def performance_job(spark: SparkSession, location: str, target: str, partition_b
         performance.portfolio_performance(spark, location),
         _path(target, "portfolio_performance"),
         partition_by=["year"] if partition_by_year else None,
+        cluster_by=["portfolio_id", "valuation_date"],
     )
     views = publish_views({"executive_summary": performance.executive_summary(spark, location)})
     return {"portfolio_performance": table, "views": views}
@@ -59,7 +60,8 @@ def performance_job(spark: SparkSession, location: str, target: str, partition_b
 def position_job(spark: SparkSession, location: str, target: str) -> dict:
     """The position snapshot table, partitioned by position date."""
     table = write_table(
-        positions.position_snapshot(spark, location), _path(target, "position_snapshot"), partition_by=["position_date"]
+        positions.position_snapshot(spark, location), _path(target, "position_snapshot"),
+        partition_by=["position_date"], cluster_by=["portfolio_id", "position_id"],
     )
     return {"position_snapshot": table}
 

@@ -63,12 +63,21 @@ def write_table(
     target: str,
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
+    cluster_by: Sequence[str] = (),
 ) -> str:
     """Replace the table at ``target`` with ``df`` in full and return ``target``.
 
     Output is committed by Spark's job committer, so readers never see the
     files of unfinished tasks; a ``_SUCCESS`` marker shows a finished write.
+
+    With ``partition_by``, rows are first range-partitioned on the partition
+    columns and then ``cluster_by``, so each task writes a narrow slice of
+    partitions: files stay near the number of tasks plus partitions instead
+    of tasks × partitions, and a partition holding many rows is split across
+    tasks by the ``cluster_by`` columns.
     """
+    if partition_by:
+        df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *cluster_by)])
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from foliolens.plans import jobs, performance, trading
+from foliolens.plans import jobs, performance, positions, trading
 from foliolens.sources import reports
 from foliolens.sources.tables import export_json, read_table, write_table
 
@@ -99,9 +99,35 @@ def test_jobs_write_their_outputs(spark, data_dir, scratch):
     assert any(n.startswith("year=") for n in os.listdir(pj["portfolio_performance"]))
     assert spark.table("executive_summary").count() == performance.executive_summary(spark, loc).count()
     pos = jobs.position_job(spark, loc, scratch)
-    assert any(n.startswith("position_date=") for n in os.listdir(pos["position_snapshot"]))
+    dates = [n for n in os.listdir(pos["position_snapshot"]) if n.startswith("position_date=")]
+    assert dates
+    files = sum(
+        1 for d in dates for f in os.listdir(os.path.join(pos["position_snapshot"], d)) if f.endswith(".parquet")
+    )
+    # Range partitioning gives each task a narrow slice of dates, so no date is split over every task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert files <= len(dates) + 2 * tasks
+    assert read_table(spark, pos["position_snapshot"]).count() == positions.position_snapshot(spark, loc).count()
     rr = jobs.run_report_job(spark, loc, scratch)
     runs = read_table(spark, rr["run_summary"]).count()
     assert len([n for n in os.listdir(rr["reports"]) if n.startswith("run_id=")]) == runs
     rc = jobs.run_compare_job(spark, loc, scratch)
     assert read_table(spark, rc["regressions"]).count() > 0
+
+
+def test_partitioned_write_keeps_files_near_tasks_plus_partitions(spark, scratch):
+    # Every one of the eight input partitions holds rows of every day.
+    df = spark.range(8000).select(
+        (F.col("id") % 50).alias("day"), F.col("id").alias("key")
+    ).repartition(8, "key")
+
+    def files(path):
+        return sum(len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")])
+                   for d in os.listdir(path) if d.startswith("day="))
+
+    plain, ranged = os.path.join(scratch, "plain"), os.path.join(scratch, "ranged")
+    df.write.partitionBy("day").parquet(plain)
+    write_table(df, ranged, partition_by=["day"], cluster_by=["key"])
+    assert files(plain) == 8 * 50
+    assert files(ranged) <= 50 + 2 * 8
+    assert read_table(spark, ranged).count() == 8000
