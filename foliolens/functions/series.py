@@ -101,9 +101,9 @@ def neighbour_in_order(
     Equivalent to ``lag``/``lead`` over ``partitionBy(by).orderBy(order)``
     (ascending, NULLs first after the first column), but no group is
     sorted in one task. Rows are cut into ``buckets`` ranges of the first
-    order column, which must be non-NULL and numeric, a date or a timestamp:
-    the bounds are approximate quantiles, a list of ``buckets - 1`` numbers
-    computed by Spark. Each (bucket, group) is ordered on its own; its first
+    order column, which must be non-NULL and numeric, a date or a timestamp
+    (:func:`with_value_buckets`: per-group approximate quantiles computed in
+    the same plan). Each (bucket, group) is ordered on its own; its first
     (or last) row takes its neighbour from the nearest non-empty bucket of
     the same group through a table with at most one row per bucket and
     group. Keys in ``by`` may be NULL.
