@@ -15,14 +15,17 @@ from foliolens.sources.tables import read_source_table
 
 
 def daily_returns(spark: SparkSession, location: str) -> DataFrame:
+    """Daily pnl and return of each portfolio from consecutive USD NAVs, with calendar parts."""
     return pf.portfolio_returns(stg.clean_valuations(read_source_table(spark, location, "valuations")))
 
 
 def benchmark_series(spark: SparkSession, location: str) -> DataFrame:
+    """Staged benchmark returns, one per benchmark and date."""
     return stg.clean_benchmark_returns(read_source_table(spark, location, "benchmark_returns"))
 
 
 def benchmark_mapping(spark: SparkSession, location: str) -> DataFrame:
+    """Staged mapping of portfolios to benchmarks."""
     return stg.clean_portfolio_benchmarks(read_source_table(spark, location, "portfolio_benchmarks"))
 
 

@@ -10,14 +10,17 @@ from foliolens.sources.tables import read_source_table
 
 
 def staged_positions(spark: SparkSession, location: str) -> DataFrame:
+    """Daily positions, one row per position id."""
     return stg.clean_positions(read_source_table(spark, location, "positions_daily"))
 
 
 def staged_securities(spark: SparkSession, location: str) -> DataFrame:
+    """Security attributes used to enrich positions."""
     return stg.clean_securities(read_source_table(spark, location, "securities"))
 
 
 def enriched_positions(spark: SparkSession, location: str) -> DataFrame:
+    """Staged positions with security attributes; unknown securities keep NULL attributes."""
     return ps.enrich_positions(staged_positions(spark, location), staged_securities(spark, location))
 
 
@@ -56,6 +59,7 @@ def sector_attribution(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sector_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per portfolio, date and sector: value, pnl, weight, return and contribution."""
     return ps.sector_report(ps.sector_attribution(position_returns(spark, location)))
 
 
@@ -88,10 +92,12 @@ def top_performers(spark: SparkSession, location: str) -> DataFrame:
 
 
 def performance_drivers_report(spark: SparkSession, location: str) -> DataFrame:
+    """Each position's shares of value and pnl, driver label and rank by absolute pnl."""
     return ps.performance_drivers_report(ps.performance_attribution(position_returns(spark, location)))
 
 
 def position_attribution_report(spark: SparkSession, location: str) -> DataFrame:
+    """Each position's weight in its portfolio and contribution to the day's return, in percent."""
     return ps.position_attribution_report(ps.position_attribution(position_returns(spark, location)))
 
 

@@ -24,38 +24,46 @@ RECENCY_MAX_AGE_DAYS = 5
 
 
 def check_unique_trade_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Trade ids that occur in more than one row, with their counts."""
     return dq.check_unique(read_source_table(spark, location, "trades"), "trade_id")
 
 
 def check_not_null_cashflow_portfolio(spark: SparkSession, location: str) -> DataFrame:
+    """Cashflow rows without a portfolio id."""
     return dq.check_not_null(read_source_table(spark, location, "cashflows"), "portfolio_id")
 
 
 def check_unique_valuation_days(spark: SparkSession, location: str) -> DataFrame:
+    """Portfolio and date pairs carrying more than one valuation row."""
     return dq.check_unique_combination(read_source_table(spark, location, "valuations"), ["portfolio_id", "valuation_date"])
 
 
 def check_price_range(spark: SparkSession, location: str) -> DataFrame:
+    """Trades whose price lies outside the accepted range."""
     lo, hi = PRICE_RANGE
     trades = read_source_table(spark, location, "trades")
     return dq.check_range(trades, "price", lo, hi).select("trade_id", "security_id", "trade_date", "price")
 
 
 def check_expression(spark: SparkSession, location: str) -> DataFrame:
+    """Positions with a negative market value or quantity."""
     positions = read_source_table(spark, location, "positions_daily").drop("created_at")
     return dq.check_expression(positions, (F.col("market_value_usd") >= 0) & (F.col("quantity") >= 0))
 
 
 def check_forbidden_trade_types(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct trade types that are on the deny list."""
     return dq.check_forbidden_values(read_source_table(spark, location, "trades"), "trade_type", FORBIDDEN_TRADE_TYPES)
 
 
 def check_not_blank(spark: SparkSession, location: str) -> DataFrame:
+    """Portfolios whose name is empty after trimming blanks."""
     portfolios = read_source_table(spark, location, "portfolios")
     return dq.check_not_blank(portfolios, "portfolio_name").select("portfolio_id", "portfolio_name")
 
 
 def check_has_value(spark: SparkSession, location: str) -> DataFrame:
+    """Portfolios whose valuations never carry a USD NAV."""
     return dq.check_has_value(read_source_table(spark, location, "valuations"), "nav_usd", by=["portfolio_id"])
 
 
@@ -101,29 +109,35 @@ def check_disjoint_ranges(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_equal_rowcount(spark: SparkSession, location: str) -> DataFrame:
+    """Per portfolio, raw trades against trades kept after enrichment, with the difference."""
     raw = read_source_table(spark, location, "trades")
     return dq.check_equal_rowcount(raw, trade_metrics(spark, location), by=["portfolio_id"])
 
 
 def check_fewer_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Per portfolio, staged cashflows must be strictly fewer than raw cashflows."""
     raw = read_source_table(spark, location, "cashflows")
     return dq.check_fewer_rows(staged_cashflows(spark, location), raw, by=["portfolio_id"])
 
 
 def check_same_frequencies(spark: SparkSession, location: str) -> DataFrame:
+    """Portfolio ids whose row count differs between raw and de-duplicated valuations."""
     raw = read_source_table(spark, location, "valuations")
     return dq.check_same_frequencies(raw, "portfolio_id", stg.clean_valuations(raw))
 
 
 def check_tables_equal(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of staged and raw market prices found on one side only."""
     raw = read_source_table(spark, location, "market_prices")
     return dq.check_tables_equal(stg.clean_market_prices(raw), raw.drop("created_at"))
 
 
 def source_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Failure counts of the unique and not-null tests on every source key and the cashflow portfolio."""
     sources = read_sources(spark, location, list(SOURCE_KEYS))
     return dq.audit_sources(sources, SOURCE_KEYS, extra_not_null={"cashflows": ["portfolio_id"]})
 
 
 def table_fingerprint(spark: SparkSession, location: str) -> DataFrame:
+    """Order-independent digest of the trades that counts repeated rows and ignores load stamps."""
     return dq.table_fingerprint(read_source_table(spark, location, "trades"))

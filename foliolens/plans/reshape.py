@@ -15,6 +15,7 @@ URL_PARAMETERS = ("utm_source", "id")
 
 
 def deduplicate_valuations(spark: SparkSession, location: str) -> DataFrame:
+    """The newest valuation row per portfolio and date, all columns kept."""
     valuations = read_source_table(spark, location, "valuations")
     return rs.deduplicate(
         valuations, ["portfolio_id", "valuation_date"], [F.col("created_at").desc(), F.col("valuation_id").desc()]
@@ -32,12 +33,14 @@ def union_movements(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pivot_trade_types(spark: SparkSession, location: str) -> DataFrame:
+    """Per portfolio, the number of trades of each trade type as columns."""
     trades = read_source_table(spark, location, "trades")
     out = rs.pivot_values(trades, ["portfolio_id"], "trade_type", TRADE_TYPES, names=[t.lower() for t in TRADE_TYPES])
     return out.select("portfolio_id", *[F.col(t.lower()).cast("bigint").alias(t.lower()) for t in TRADE_TYPES])
 
 
 def unpivot_run_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Each model run's time, rows and bytes as one row per metric name and value."""
     runs = read_source_table(spark, location, "model_runs")
     return rs.unpivot_columns(
         runs,
@@ -48,16 +51,19 @@ def unpivot_run_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def date_spine(spark: SparkSession, location: str) -> DataFrame:
+    """One row per day from the first valuation date up to, not including, the last."""
     valuations = read_source_table(spark, location, "valuations")
     bounds = valuations.agg(F.min("valuation_date").alias("start"), F.max("valuation_date").alias("end"))
     return rs.date_spine(bounds, "start", "end", "day")
 
 
 def date_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """Calendar attributes of every date that carries a trade."""
     return rs.date_dimension(read_source_table(spark, location, "trades"), "trade_date")
 
 
 def add_surrogate_key(spark: SparkSession, location: str) -> DataFrame:
+    """Every position row with a hashed key over portfolio, security and date."""
     positions = read_source_table(spark, location, "positions_daily")
     keyed = rs.add_surrogate_key(positions, ["portfolio_id", "security_id", "position_date"], "position_key")
     return keyed.select("position_id", "portfolio_id", "security_id", "position_date", "position_key")

@@ -11,6 +11,7 @@ from foliolens.sources.tables import read_source_table
 
 
 def cleaned_runs(spark: SparkSession, location: str) -> DataFrame:
+    """One row per run and model with cleaned metrics, layer, credits and cost."""
     return rh.clean_runs(read_source_table(spark, location, "model_runs"))
 
 
@@ -40,6 +41,7 @@ def estimate_scan_bytes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def query_log_complexity(spark: SparkSession, location: str) -> DataFrame:
+    """Joins, common table expressions and window functions counted in each model's SQL."""
     runs = read_source_table(spark, location, "model_runs").select("model_name", "compiled_sql").distinct()
     counts = complexity_columns(runs["compiled_sql"])
     return runs.select("model_name", "compiled_sql", *[c.alias(n) for n, c in counts.items()])
@@ -51,6 +53,7 @@ def model_set_changes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def regressions(spark: SparkSession, location: str) -> DataFrame:
+    """Each run against the previous run of its pipeline: deltas, drift, flags, impact and severity per model."""
     return rh.detect_regressions(_common(spark, location))
 
 
@@ -118,10 +121,12 @@ def hottest_models(spark: SparkSession, location: str) -> DataFrame:
 
 
 def report_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Valid model rows of the received run reports."""
     return reports.report_ingest(read_source_table(spark, location, "run_reports"))
 
 
 def report_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Malformed reports and model entries with their error kind."""
     return reports.report_quarantine(read_source_table(spark, location, "run_reports"))
 
 

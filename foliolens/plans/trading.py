@@ -11,6 +11,7 @@ from foliolens.sources.tables import read_source_table
 
 
 def enriched_trades(spark: SparkSession, location: str) -> DataFrame:
+    """Staged trades with security and broker attributes; unknown securities and brokers drop out."""
     return tr.enrich_trades(
         stg.clean_trades(read_source_table(spark, location, "trades")),
         stg.clean_securities(read_source_table(spark, location, "securities")),
@@ -59,6 +60,7 @@ def portfolio_broker_relationships(spark: SparkSession, location: str) -> DataFr
 
 
 def staged_cashflows(spark: SparkSession, location: str) -> DataFrame:
+    """Cashflows without zero or missing amounts, re-keyed as portfolio-date-sequence."""
     return stg.clean_cashflows(read_source_table(spark, location, "cashflows"))
 
 
