@@ -495,11 +495,20 @@ def top_performers(holdings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         rounded(F.sum(r).over(trailing(by_holding(), 20)), 8).alias("return_20d"),
         *carry,
     )
-    best = holdings.withColumn("_best", F.row_number().over(by_day.orderBy(r.desc_nulls_last(), "position_id")))
-    worst = holdings.withColumn("_worst", F.row_number().over(by_day.orderBy(r.asc_nulls_last(), "position_id")))
-    tiers = (
-        best.filter(F.col("_best") <= 10).select("position_id", "_best")
-        .join(worst.filter(F.col("_worst") <= 10).select("position_id", "_worst"), "position_id", "full")
+    # Each row enters twice, keyed for the best (-r) and the worst (r) ends, so one window with
+    # one group limit finds both; NULL returns sort last at either end.
+    ends = holdings.select(
+        "position_id", "position_date",
+        F.explode(F.array(
+            F.struct(F.lit("best").alias("_end"), (-r).alias("_key")),
+            F.struct(F.lit("worst").alias("_end"), r.alias("_key")),
+        )).alias("_e"),
+    ).select("position_id", "position_date", "_e.*")
+    by_end = Window.partitionBy("position_date", "_end").orderBy(F.col("_key").asc_nulls_last(), "position_id")
+    ranked_ends = ends.withColumn("_n", F.row_number().over(by_end)).filter(F.col("_n") <= 10)
+    tiers = ranked_ends.groupBy("position_id").agg(
+        F.min(F.when(F.col("_end") == "best", F.col("_n"))).alias("_best"),
+        F.min(F.when(F.col("_end") == "worst", F.col("_n"))).alias("_worst"),
     )
     by_return = rank_counts(holdings, ["position_date"], "daily_return").select(
         F.col("position_date").alias("_r_date"), F.col("daily_return").alias("_r_value"),
