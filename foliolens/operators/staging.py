@@ -81,8 +81,11 @@ def clean_trades(raw: DataFrame, commission_col: str = "net_amount") -> DataFram
 
     ``commission`` is taken from ``commission_col``; by default that is the
     signed settlement amount, as the trade feed carries no separate fee.
+    Rows sharing a trade id are re-sent copies of one trade, so repeats are
+    dropped as whole staged rows: a hash aggregate that also collapses
+    copies before the shuffle.
     """
-    kept = raw.filter(F.col("quantity") > 0).dropDuplicates(["trade_id"])
+    kept = raw.filter(F.col("quantity") > 0)
     return kept.select(
         "trade_id",
         "portfolio_id",
@@ -93,7 +96,7 @@ def clean_trades(raw: DataFrame, commission_col: str = "net_amount") -> DataFram
         money("quantity").alias("quantity"),
         money("price").alias("price"),
         money(commission_col).alias("commission"),
-    )
+    ).distinct()
 
 
 def clean_securities(raw: DataFrame) -> DataFrame:
@@ -115,15 +118,19 @@ def clean_market_prices(raw: DataFrame) -> DataFrame:
 
 
 def clean_positions(raw: DataFrame) -> DataFrame:
-    """Daily positions, one row per position id, with money cast to (18,2)."""
-    return raw.dropDuplicates(["position_id"]).select(
+    """Daily positions, one row per position id, with money cast to (18,2).
+
+    Rows sharing a position id are re-sent copies, so repeats are dropped as
+    whole staged rows, collapsed before the shuffle.
+    """
+    return raw.select(
         "position_id",
         "portfolio_id",
         "security_id",
         "position_date",
         money("quantity").alias("quantity"),
         money("market_value_usd").alias("market_value_usd"),
-    )
+    ).distinct()
 
 
 def clean_valuations(raw: DataFrame) -> DataFrame:
