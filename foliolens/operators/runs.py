@@ -50,11 +50,13 @@ def model_layer(tags: Column) -> Column:
 def clean_runs(runs: DataFrame, price: float = STANDARD_PRICE) -> DataFrame:
     """One row per run and model with cleaned metrics, layer, credits and cost.
 
-    Re-ingested copies of a (run, model) row count once. NULL or negative
-    times, row counts and byte counts become 0; ``kpi_data_complete`` tells
-    whether the recorded time and row count were usable.
+    Re-ingested copies of a (run, model) row count once; rows sharing a run
+    and model are copies, so they are dropped as whole rows by a hash
+    aggregate. NULL or negative times, row counts and byte counts become 0;
+    ``kpi_data_complete`` tells whether the recorded time and row count
+    were usable.
     """
-    deduped = runs.dropDuplicates(["run_id", "model_name"])
+    deduped = runs.distinct()
     t, rows = F.col("execution_time_seconds"), F.col("rows_produced")
     complete = t.isNotNull() & (t > 0) & rows.isNotNull() & (rows >= 0)
     out = deduped.select(
