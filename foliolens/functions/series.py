@@ -64,7 +64,8 @@ def with_value_buckets(df: DataFrame, group: Sequence[str], value: str, buckets:
     The bounds are approximate quantiles of each group's values,
     ``buckets - 1`` numbers per group, computed in the same plan by an
     aggregate that combines partial results, and joined to the rows on the
-    group keys (NULL keys included). Equal values always share a bucket, and
+    group keys (NULL keys included); without groups they are one scalar
+    subquery, so no join is needed. Equal values always share a bucket, and
     a larger value never lands in a smaller bucket. ``value`` must be
     numeric, a date or a timestamp.
     """
@@ -73,16 +74,19 @@ def with_value_buckets(df: DataFrame, group: Sequence[str], value: str, buckets:
     if n == 0:
         return df.withColumn("_bucket", F.lit(0))
     fractions = [i / buckets for i in range(1, buckets)]
-    keys = list(group) or ["_all"]
-    src = df if group else df.withColumn("_all", F.lit(0))
     # Bucket edges need only rough quantiles; a 1% error keeps the per-group state small.
-    bounds = src.groupBy(*keys).agg(F.percentile_approx(x, fractions, 100).alias("_bounds"))
-    bounds = bounds.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "_bounds")
+    quantiles = F.percentile_approx(x, fractions, 100)
+    if not group:
+        # One list of bounds for the whole table, attached as a scalar subquery.
+        bounds = df.select(quantiles).scalar()
+        return df.select("*", F.coalesce(_count_at_most(x, bounds, 0, n), F.lit(0)).alias("_bucket"))
+    bounds = df.groupBy(*group).agg(quantiles.alias("_bounds"))
+    bounds = bounds.select(*[F.col(k).alias(f"_q_{k}") for k in group], "_bounds")
     cond = None
-    for k in keys:
+    for k in group:
         c = F.col(k).eqNullSafe(F.col(f"_q_{k}"))
         cond = c if cond is None else cond & c
-    joined = src.join(bounds if group else F.broadcast(bounds), cond, "left")
+    joined = df.join(bounds, cond, "left")
     bucket = F.coalesce(_count_at_most(x, F.col("_bounds"), 0, n), F.lit(0))
     return joined.select(*df.columns, bucket.alias("_bucket"))
 

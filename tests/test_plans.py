@@ -1,8 +1,12 @@
 """Physical plans: one shuffle for the flagship, pruned scans, no Python evaluation."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from foliolens.plans import performance, quality
+from foliolens.operators import quality as dq
+from foliolens.plans import performance, positions, quality, trading
 from test_reference_sql import QUERIES
 
 
@@ -26,3 +30,34 @@ def test_no_python_evaluation(spark, sf001, name):
     text = plan_text(QUERIES[name](spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+
+
+# An ordered window with no partition columns sorts its whole input in one task. Windows
+# ordered by the bucket number alone are exempt: they run over the per-bucket edge tables,
+# which hold at most one row per bucket.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((?!_bucket#)[^,()]+ (ASC|DESC)")
+# The ranking window of top_values runs after its limit, on at most that many rows.
+BOUNDED_BY_LIMIT = {"top_values"}
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - BOUNDED_BY_LIMIT))
+def test_no_window_orders_a_whole_table(spark, sf001, name):
+    assert not UNPARTITIONED_WINDOW.search(plan_text(QUERIES[name](spark, sf001)))
+
+
+def test_top_performers_rank_without_sorting_a_date(spark, sf001):
+    text = plan_text(positions.top_performers(spark, sf001))
+    assert "WindowGroupLimit" in text
+    assert "rank(" not in text
+
+
+def test_execution_quality_aggregates_days_instead_of_windowing(spark, sf001):
+    assert "Window" not in plan_text(trading.execution_quality(spark, sf001))
+
+
+def test_ungrouped_ordered_checks_stay_partitioned(spark):
+    df = spark.range(1000).select((F.col("id") * 2).alias("v"), (F.col("id") * 2 + 3).alias("w"))
+    for checked in (dq.check_sequence(df, "v", 2), dq.check_disjoint_ranges(df, "v", "w")):
+        text = plan_text(checked)
+        assert not UNPARTITIONED_WINDOW.search(text)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
