@@ -45,12 +45,15 @@ def read_sources(spark: SparkSession, location: str, tables: Sequence[str]) -> d
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load a headered CSV export of a source; empty fields become NULL.
 
-    Malformed rows stop the read instead of being dropped.
+    Malformed rows stop the read instead of being dropped. Blanks around
+    values are kept: codes such as ``'Sell '`` or ``' EUR'`` are data.
     """
     return (
         spark.read.schema(SOURCES[table])
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", None)
         .option("nullValue", "")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")

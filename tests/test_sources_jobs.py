@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from foliolens.plans import jobs, performance, positions, trading
@@ -131,3 +132,31 @@ def test_partitioned_write_keeps_files_near_tasks_plus_partitions(spark, scratch
     assert files(plain) == 8 * 50
     assert files(ranged) <= 50 + 2 * 8
     assert read_table(spark, ranged).count() == 8000
+
+
+def test_csv_export_reads_back_with_declared_schema(spark, data_dir, scratch):
+    from collections import Counter
+
+    from foliolens.sources.tables import read_source_csv, read_source_table
+
+    trades = read_source_table(spark, f"{data_dir}/odd", "trades")
+    path = os.path.join(scratch, "trades_csv")
+    # The writer must keep blanks too: the trades hold blank-padded codes such as 'Sell '.
+    (
+        trades.write.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .csv(path)
+    )
+    back = read_source_csv(spark, path, "trades")
+    assert back.schema == trades.schema
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, trades.collect()))
+
+
+def test_number_series(spark):
+    from foliolens.operators.reshape import number_series
+
+    assert [r.generated_number for r in number_series(spark, 5).orderBy("generated_number").collect()] == [1, 2, 3, 4, 5]
+    with pytest.raises(ValueError):
+        number_series(spark, 0)
