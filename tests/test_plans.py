@@ -1,4 +1,4 @@
-"""Physical plans: one shuffle for the flagship, pruned scans, no Python evaluation."""
+"""Physical plans: one shuffle for the flagship, pruned scans, no Python evaluation, no single-task sorts."""
 
 import re
 
