@@ -24,14 +24,14 @@ def connect(links: DataFrame) -> DataFrame:
     to the shared folder, and no step needs all neighbours of a node at once.
     """
     down = save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    last = None
     while True:
-        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        higher = both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        higher = save(higher.where("a != b").distinct())
-        lower = higher.join(_lowest(higher), "a").select(F.explode(F.array(F.struct(F.col("a"), F.col("low")), F.struct(F.col("b").alias("a"), F.col("low")))).alias("x"))
-        down = save(lower.select("x.a", F.col("x.low").alias("b")).where("a != b").distinct())
-        state = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            return down.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(down.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        last = state
+        # Done once every node hangs on one other that hangs on none.
+        hangs = F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        holds = F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        nodes = down.select(F.inline(F.array(hangs, holds))).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if nodes.where("up + down > 1").isEmpty():
+            return down.select(F.inline(F.array(*[F.struct(F.col(x).alias("node"), F.col("b").alias("root")) for x in ("a", "b")]))).distinct()
+        both = down.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        higher = save(both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lower = higher.join(_lowest(higher), "a").select(F.inline(F.array(F.struct("a", "low"), F.struct(F.col("b").alias("a"), "low"))))
+        down = save(lower.select("a", F.col("low").alias("b")).where("a != b").distinct())

@@ -7,6 +7,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from foliolens.llm.components import connect
 from foliolens.llm.tables import pack, save, unpack
@@ -41,7 +42,7 @@ def simhash(text: str | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """``simhash`` of each text."""
     return pd.Series([simhash(x) for x in text], dtype="int64")

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolens.llm.tables import save, unpack
@@ -42,42 +42,64 @@ def _anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     return half, np.arange(len(inside)) + inside.argmin(axis=1)
 
 
-def _rows(parts: list[tuple], names: list[str]) -> pd.DataFrame:
-    """One table of the given arrays; the first item of each part is a value that all its rows share."""
+def _stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each half window that stands for others: its start and hash, and a hash of all words in the windows it stands for."""
+    half, anchors = _anchors(words, window)
+    if not len(anchors):
+        return anchors, *[np.empty(0, np.int64)] * 2
+    starts, first, n = np.unique(anchors, return_index=True, return_counts=True)
+    full = _hashes(words, window, FACTORS[1])
+    # The first and last of these windows and their distance from the half window say what all the words are,
+    # as one of them reaches or passes each word.
+    place = ((starts - first) * window + n).astype(np.uint64)
+    whole = (full[first] * np.uint64(FACTORS[0]) + full[first + n - 1]) * np.uint64(FACTORS[1]) + place
+    return starts, half[starts].view(np.int64), whole.view(np.int64)
+
+
+def _places(parts: list[tuple]) -> pd.DataFrame:
+    """One table of ``doc_id``, position ``at``, ``hash`` and ``whole``; of equal hashes, all but the first place are ``later``.
+
+    A later place needs no comparing with others any more. It gets a hash of its
+    own, so that not all places of a frequent passage meet in one task.
+    """
+    columns = [np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int64) for i in (1, 2, 3)]
     ids = np.repeat(np.array([p[0] for p in parts], dtype=np.int64), [len(p[1]) for p in parts])
-    columns = [np.concatenate([p[i] for p in parts]) if parts else [] for i in range(1, len(names))]
-    return pd.DataFrame(dict(zip(names, [ids, *columns], strict=True)))
+    rows = pd.DataFrame(dict(zip(["doc_id", "at", "hash", "whole"], [ids, *columns], strict=True)))
+    rows = rows.sort_values(["doc_id", "at"]).drop_duplicates(["doc_id", "at", "hash"])
+    rows["later"] = rows.duplicated(["hash", "whole"])
+    own = (rows["doc_id"].to_numpy().view(np.uint64) * np.uint64(FACTORS[0]) + rows["at"].to_numpy().astype(np.uint64)) * np.uint64(FACTORS[1])
+    return rows.assign(hash=np.where(rows["later"], own.view(np.int64), rows["hash"]))
 
 
-def _repeats(windows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that occur at several places, with the ``first`` of these."""
+def _compare(places: DataFrame) -> DataFrame:
+    """Mark as ``later`` what has an equal earlier place, and as ``mixed`` what shares its ``hash`` with another ``whole``."""
+    sorted_places = places.repartition("hash").sortWithinPartitions("hash", "whole", "doc_id", "at")
+    same = Window.partitionBy("hash", "whole").orderBy("doc_id", "at")
     place = F.struct("doc_id", "at")
-    return save(windows.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
+    marked = sorted_places.select("*", (F.first(place).over(same) != place).alias("repeated"), F.min("whole").over(Window.partitionBy("hash")).alias("least"), F.max("whole").over(Window.partitionBy("hash")).alias("most"))
+    return marked.select("doc_id", "at", (F.col("later") | F.col("repeated")).alias("later"), (F.col("least") != F.col("most")).alias("mixed"))
 
 
 def find_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The later occurrences of repeated windows: ``doc_id`` and the sorted word positions ``starts``.
+    """Where windows repeat earlier ones: ``doc_id``, word positions ``starts`` of windows, and ``anchors`` of half windows.
 
     A window can repeat only if its halves do. So windows of half the length are
-    compared first, and only where one repeats are they extended to the full
-    length. Of all the half windows in a window, the one with the lowest hash
-    stands for it; equal windows choose the same one, so nothing is lost and
-    few half windows need comparing.
+    compared first, and extended to the full length where they repeat. Of the half
+    windows in a window, the one with the lowest hash stands for it; equal windows choose
+    the same, so nothing is lost and few half windows need comparing. Where all
+    the words in the windows that a half window stands for repeat, it is listed
+    in ``anchors``, and every one of these windows is a repeat. Only where the same half window
+    stands in different surroundings are its windows compared one by one.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, at int, hash long, whole long, later boolean"
 
     def halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                half, anchors = _anchors((text or "").encode().split(), window)
-                starts = np.unique(anchors)
-                parts.append((doc, starts, half[starts].view(np.int64)))
-            yield _rows(parts, ["doc_id", "at", "hash"])
+            yield _places([(doc, *_stretches((text or "").encode().split(), window)) for doc, text in zip(batch["doc_id"], batch["text"], strict=True)])
 
-    short = save(texts.mapInPandas(halves, "doc_id long, at int, hash long"))
-    repeated = _repeats(short, ["hash"]).select("hash")
-    places = save(short.join(repeated, "hash").groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+    short = save(_compare(texts.mapInPandas(halves, schema)).where("later OR mixed"))
+    places = save(short.where("NOT later").groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,11 +108,11 @@ def find_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 words = (text or "").encode().split()
                 at = np.nonzero(np.isin(_anchors(words, window)[1], starts))[0]
                 parts.append((doc, at, *[_hashes(words, window, f)[at].view(np.int64) for f in FACTORS]))
-            yield _rows(parts, ["doc_id", "at", "hash", "check"])
+            yield _places(parts)
 
-    full = save(texts.join(places, "doc_id").mapInPandas(extend, "doc_id long, at int, hash long, check long"))
-    later = full.join(_repeats(full, ["hash", "check"]), ["hash", "check"]).where(F.struct("doc_id", "at") != F.col("first"))
-    return save(later.groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("starts")))
+    full = _compare(texts.join(places, "doc_id").mapInPandas(extend, schema)).where("later")
+    found = short.where("later").select("doc_id", F.col("at").alias("anchor"), F.lit(None).cast("int").alias("start")).union(full.select("doc_id", F.lit(None).cast("int"), "at"))
+    return save(found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("anchor").alias("anchors")))
 
 
 def drop_repeated_spans(docs: DataFrame, columns: list[str] | None = None, window: int = WINDOW) -> DataFrame:
@@ -108,12 +130,14 @@ def drop_repeated_spans(docs: DataFrame, columns: list[str] | None = None, windo
     rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), "doc_id", "text").join(starts, F.col("doc_id") == F.col("of"), "left")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def keep(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def keep(text: pd.Series, starts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
         out = []
-        for value, begins in zip(text, starts, strict=True):
+        for value, begins, halves in zip(text, starts, anchors, strict=True):
             words = (value or "").encode().split()
             kept = words
             if begins is not None:
+                if len(halves):
+                    begins = np.union1d(begins, np.nonzero(np.isin(_anchors(words, window)[1], halves))[0]).astype(np.int64)
                 change = np.zeros(len(words) + 1, np.int64)
                 np.add.at(change, begins, 1)
                 np.add.at(change, begins + window, -1)
@@ -121,5 +145,5 @@ def drop_repeated_spans(docs: DataFrame, columns: list[str] | None = None, windo
             out.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    found = rows.select("row", keep("text", "starts").alias("kept"))
+    found = rows.select("row", keep("text", "starts", "anchors").alias("kept"))
     return unpack(found, **{x: F.col("kept")[x] for x in ("text", "n_words", "n_removed")})
