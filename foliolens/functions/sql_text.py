@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 # A quoted string (kept), a line comment, or a block comment that may run
 # unterminated to the end of the text.
-COMMENTS = r"('(?:[^']|'')*')|--[^\n]*|/\*[\s\S]*?(?:\*/|$)"
+# The runs inside quotes are possessive, so long strings need no stack.
+COMMENTS = r"('[^']*+(?:''[^']*+)*+')|--[^\n]*+|/\*[\s\S]*?(?:\*/|\z)"
 JOIN = r"(?i)\b(?:inner|left|right|full|cross)(?:\s+outer)?\s+join\b"
 CTE = r"(?i)(?:\bwith\b(?:\s+recursive\b)?|,)\s*[a-z_][a-z0-9_]*\s+as\s*\("
+# The named windows of a WINDOW clause look like common table expressions; their definitions may hold function calls.
+_SPEC = r"[a-z_][a-z0-9_]*\s+as\s*\((?:[^()]++|\([^()]*+\))*+\)"
+NAMED_WINDOWS = rf"(?i)\bwindow\s+{_SPEC}(?:\s*,\s*{_SPEC})*+"
 WINDOW = r"(?i)\bover\s*\("
 KEYWORDS = {"join_count": r"(?i)\bjoin\b", "cte_count": r"(?i)\bwith\b", "window_function_count": r"(?i)\bover\b"}
 
@@ -34,6 +38,6 @@ def complexity_columns(sql: Column, mode: str = "structural") -> dict[str, Colum
     text = strip_comments(sql)
     return {
         "join_count": F.regexp_count(text, F.lit(JOIN)).cast("int"),
-        "cte_count": F.regexp_count(text, F.lit(CTE)).cast("int"),
+        "cte_count": F.regexp_count(F.regexp_replace(text, NAMED_WINDOWS, " "), F.lit(CTE)).cast("int"),
         "window_function_count": F.regexp_count(text, F.lit(WINDOW)).cast("int"),
     }

@@ -59,13 +59,15 @@ def position_returns(enriched: DataFrame, series_keys: Sequence[str] = ("securit
     By default a series is one security across all portfolios, ordered by
     date, portfolio and position id, so ``prev_value`` may belong to another
     portfolio. Pass ``("portfolio_id", "security_id")`` to follow each
-    holding instead. return = pnl / prev_value when prev_value > 0, 0
-    otherwise, NULL when the value itself is NULL.
+    holding instead. return = pnl / prev_value when prev_value > 0, NULL
+    if the value itself is then NULL, and 0 otherwise.
     """
     keys = list(series_keys)
     tiebreak = [c for c in ("portfolio_id", "position_id") if c not in keys]
     with_prev = previous_in_series(enriched, keys, "position_date", tiebreak, "market_value_usd", "prev_value")
-    return _with_returns(with_prev, "prev_value")
+    # Without a positive value before there is no return, whether or not the value itself is known.
+    known = _with_returns(with_prev, "prev_value")
+    return known.withColumn("daily_return", F.when(F.coalesce(F.col("prev_value") > 0, F.lit(False)), F.col("daily_return")).otherwise(F.lit(0.0)))
 
 
 def holding_returns(positions: DataFrame) -> DataFrame:

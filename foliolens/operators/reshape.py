@@ -323,6 +323,7 @@ def split_urls(df: DataFrame, column: str, params: Sequence[str] = ()) -> DataFr
         .withColumn("path", F.nullif(path, F.lit("")))
     )
     for p in params:
-        value = F.split_part(F.split_part(u, F.lit(f"{p}="), F.lit(2)), F.lit("&"), F.lit(1))
+        at = F.instr(u, f"{p}=")
+        value = F.when(at > 0, F.split_part(F.substr(u, at + len(p) + 1), F.lit("&"), F.lit(1)))
         out = out.withColumn(p, F.nullif(value, F.lit("")))
     return out.drop("_u", "_rest", "_host", "_after")

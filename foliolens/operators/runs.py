@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,21 +48,22 @@ def model_layer(tags: Column) -> Column:
     return F.coalesce(F.try_element_at(known, F.lit(1)), F.lit("staging"))
 
 
-def clean_runs(runs: DataFrame, price: float = STANDARD_PRICE) -> DataFrame:
+def clean_runs(runs: DataFrame, price: float = STANDARD_PRICE, with_sql: bool = False) -> DataFrame:
     """One row per run and model with cleaned metrics, layer, credits and cost.
 
     Re-ingested copies of a (run, model) row count once; rows sharing a run
     and model are copies, so they are dropped as whole rows by a hash
     aggregate. NULL or negative times, row counts and byte counts become 0;
     ``kpi_data_complete`` tells whether the recorded time and row count
-    were usable.
+    were usable. The SQL text, by far the longest column, is carried along
+    only ``with_sql``.
     """
-    deduped = runs.distinct()
+    deduped = (runs if with_sql else runs.drop("compiled_sql")).distinct()
     t, rows = F.col("execution_time_seconds"), F.col("rows_produced")
     complete = t.isNotNull() & (t > 0) & rows.isNotNull() & (rows >= 0)
     out = deduped.select(
         "run_id", "pipeline", "model_name", "materialization", "status", "tags", "depends_on", "query_id",
-        "started_at", "output_hash", "compiled_sql",
+        "started_at", "output_hash", *(["compiled_sql"] if with_sql else []),
         F.col("execution_time_seconds").alias("raw_execution_time"),
         F.col("rows_produced").alias("raw_rows_produced"),
         F.col("bytes_scanned").alias("raw_bytes_scanned"),
@@ -597,70 +599,41 @@ def lineage_fan_out(runs: DataFrame) -> DataFrame:
     ).withColumn("fan_out", F.size("downstream").cast("int"))
 
 
-def critical_path(clean: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _path_times(own: dict[str, float], upstream: dict[str, set[str]]) -> dict[str, float]:
+    """Each model's own time plus the longest chain of times above it; models on or below a cycle are left out."""
+    waits = {model: len(above) for model, above in upstream.items()}
+    below: dict[str, list[str]] = {model: [] for model in own}
+    for model, above in upstream.items():
+        for other in above:
+            below[other].append(model)
+    done, ready = {}, [model for model, n in waits.items() if not n]
+    while ready:
+        model = ready.pop()
+        done[model] = own[model] + max((done[x] for x in upstream[model]), default=0.0)
+        for other in below[model]:
+            waits[other] -= 1
+            if not waits[other]:
+                ready.append(other)
+    return done
+
+
+def critical_path(clean: DataFrame) -> DataFrame:
     """Per run and model: own time plus the longest chain of upstream times.
 
-    Models are resolved in rounds, as in a topological sort run on all runs
-    at once: a model is resolved once all its upstream models are, and its
-    path time is its own time plus the largest upstream path time. Each
-    round joins only the models resolved in the round before to their
-    downstream edges and adds what they bring to a running count and
-    maximum per model, so all rounds together touch each edge once. Models
-    still unresolved when a round resolves nothing sit on or below a cycle
-    and get NULL. Each round's state is checkpointed, so lineage stays
-    short; this needs ``spark.checkpoint.dir`` (or a checkpoint folder set
-    on the context). ``max_rounds`` bounds the loop.
+    A run's models and their dependencies form one small graph, so the runs
+    are dealt out to the tasks and each graph is resolved in one pass.
+    Models on or below a cycle get NULL.
     """
-    spark = clean.sparkSession
-    from foliolens.session import checkpoint_dir
-
-    if not checkpoint_dir(spark):
-        raise RuntimeError("critical_path needs a checkpoint folder: set spark.checkpoint.dir")
-    nodes = clean.select("run_id", "model_name", F.col("execution_time").alias("own_time"))
-    edges = clean.select("run_id", F.explode("depends_on").alias("upstream"), F.col("model_name").alias("downstream"))
-    edges = edges.join(
-        nodes.select("run_id", F.col("model_name").alias("upstream")), ["run_id", "upstream"], "left_semi"
-    ).distinct()
-    indegree = edges.groupBy("run_id", F.col("downstream").alias("model_name")).agg(F.count(F.lit(1)).alias("_deg"))
-    state = (
-        nodes.join(indegree, ["run_id", "model_name"], "left")
-        .select(
-            "run_id", "model_name", "own_time",
-            F.coalesce("_deg", F.lit(0)).alias("_deg"),
-            F.lit(0).cast("bigint").alias("_seen"),
-            F.lit(None).cast("double").alias("_best"),
-        )
-        .withColumn("path_time", F.when(F.col("_deg") == 0, F.col("own_time")))
-        .withColumn("_round", F.when(F.col("_deg") == 0, F.lit(0)))
-        .checkpoint(eager=True)
-    )
-    edges = edges.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        frontier = state.filter(F.col("_round") == round_no - 1).select(
-            "run_id", F.col("model_name").alias("upstream"), F.col("path_time").alias("_up_path")
-        )
-        reached = edges.join(frontier, ["run_id", "upstream"]).groupBy(
-            "run_id", F.col("downstream").alias("model_name")
-        ).agg(F.count(F.lit(1)).alias("_new_seen"), F.max("_up_path").alias("_new_best"))
-        seen = F.col("_seen") + F.coalesce("_new_seen", F.lit(0))
-        best = F.greatest("_best", "_new_best")
-        completes = F.col("path_time").isNull() & (seen == F.col("_deg"))
-        state = (
-            state.join(reached, ["run_id", "model_name"], "left")
-            .select(
-                "run_id", "model_name", "own_time", "_deg",
-                seen.alias("_seen"),
-                best.alias("_best"),
-                F.when(completes, F.col("own_time") + best).otherwise(F.col("path_time")).alias("path_time"),
-                F.when(completes, F.lit(round_no)).otherwise(F.col("_round")).alias("_round"),
-            )
-            .checkpoint(eager=True)
-        )
-        if state.filter(F.col("_round") == round_no).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"critical_path did not settle within {max_rounds} rounds")
-    return state.select("run_id", "model_name", "own_time", rounded("path_time", 4).alias("path_time"))
+
+    def resolve(run: pd.DataFrame) -> pd.DataFrame:
+        own = dict(zip(run["model_name"], run["own_time"], strict=True))
+        upstream = {m: {x for x in (() if d is None else d) if x in own} for m, d in zip(run["model_name"], run["depends_on"], strict=True)}
+        done = _path_times(own, upstream)
+        return run[["run_id", "model_name", "own_time"]].assign(path_time=[done.get(m) for m in run["model_name"]])
+
+    models = clean.select("run_id", "model_name", F.col("execution_time").alias("own_time"), "depends_on")
+    paths = models.groupBy("run_id").applyInPandas(resolve, "run_id string, model_name string, own_time double, path_time double")
+    return paths.withColumn("path_time", rounded("path_time", 4))
 
 
 def materialization_candidates(clean: DataFrame, fan_out: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ with pos as (
     from enr
 ), pr as (
     select *, (market_value_usd - prev_value)::decimal(19,2) as daily_pnl,
-        case when market_value_usd is null then null
-             when prev_value > 0 then (market_value_usd - prev_value)::double / prev_value::double
+        case when prev_value > 0 then (market_value_usd - prev_value)::double / prev_value::double
              else 0.0 end as daily_return
     from lagged
 ), g as (

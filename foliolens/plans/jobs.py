@@ -96,7 +96,7 @@ def run_compare_job(spark: SparkSession, location: str, target: str) -> dict:
     common = rh.common_models(clean, rh.run_pairs(clean))
     regressions = write_table(rh.detect_regressions(common), _path(target, "regressions"))
     reg = read_table(spark, regressions)
-    recs = rh.prioritize_recommendations(rh.match_rules(clean, reg, rh.rules_frame(spark)), reg)
+    recs = rh.prioritize_recommendations(rh.match_rules(runs.cleaned_runs(spark, location, with_sql=True), reg, rh.rules_frame(spark)), reg)
     recommendations = write_table(recs, _path(target, "recommendations"))
     per_pair = reg.groupBy("candidate_run", "baseline_run", "pipeline").agg(
         F.count(F.lit(1)).alias("models_compared"),

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliolens.functions.sql_text import complexity_columns
 from foliolens.operators import runs as rh
-from foliolens.sources import reports
+from foliolens.sources import artifacts, reports
 from foliolens.sources.tables import read_source_table
 
 
-def cleaned_runs(spark: SparkSession, location: str) -> DataFrame:
+def cleaned_runs(spark: SparkSession, location: str, with_sql: bool = False) -> DataFrame:
     """One row per run and model with cleaned metrics, layer, credits and cost."""
-    return rh.clean_runs(read_source_table(spark, location, "model_runs"))
+    return rh.clean_runs(read_source_table(spark, location, "model_runs"), with_sql=with_sql)
 
 
 def _common(spark: SparkSession, location: str) -> DataFrame:
@@ -88,13 +89,13 @@ def top_regressions(spark: SparkSession, location: str) -> DataFrame:
 def match_rules(spark: SparkSession, location: str) -> DataFrame:
     clean = cleaned_runs(spark, location)
     reg = rh.detect_regressions(rh.common_models(clean, rh.run_pairs(clean)))
-    return rh.match_rules(clean, reg, rh.rules_frame(spark))
+    return rh.match_rules(cleaned_runs(spark, location, with_sql=True), reg, rh.rules_frame(spark))
 
 
 def prioritize_recommendations(spark: SparkSession, location: str) -> DataFrame:
     clean = cleaned_runs(spark, location)
     reg = rh.detect_regressions(rh.common_models(clean, rh.run_pairs(clean)))
-    return rh.prioritize_recommendations(rh.match_rules(clean, reg, rh.rules_frame(spark)), reg)
+    return rh.prioritize_recommendations(rh.match_rules(cleaned_runs(spark, location, with_sql=True), reg, rh.rules_frame(spark)), reg)
 
 
 def recommendation_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -141,3 +142,12 @@ def clean_run_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 def estimate_cost(spark: SparkSession, location: str) -> DataFrame:
     return rh.estimate_cost(cleaned_runs(spark, location))
+
+
+def read_model_artifacts(spark: SparkSession, location: str) -> DataFrame:
+    """One row per run and model from the newest model definitions and run results received for each run."""
+    received = read_source_table(spark, location, "run_artifacts")
+    newest = F.max_by("body", F.struct("received_at", "artifact_id")).alias("body")
+    documents = received.filter(F.try_parse_json("body").isNotNull()).groupBy("run_id", "kind").agg(newest)
+    manifests = artifacts.parse_manifests(documents.filter("kind = 'manifest'"))
+    return artifacts.model_runs_from_artifacts(manifests, artifacts.parse_run_results(documents.filter("kind = 'run_results'")))

@@ -83,6 +83,10 @@ SOURCES: dict[str, StructType] = {
         ("execution_time_seconds", DoubleType()), ("rows_produced", LongType()), ("bytes_scanned", LongType()),
         ("output_hash", StringType()), ("compiled_sql", StringType()),
     ),
+    "run_artifacts": _s(
+        ("artifact_id", LongType()), ("run_id", StringType()), ("kind", StringType()), ("received_at", TimestampType()),
+        ("body", StringType()),
+    ),
     "run_reports": _s(
         ("report_id", LongType()), ("received_at", TimestampType()), ("file_path", StringType()),
         ("body", StringType()),

@@ -25,17 +25,15 @@ def read_source_table(spark: SparkSession, location: str, table: str) -> DataFra
     """Scan ``{location}/{table}.parquet`` and conform it to the declared columns.
 
     Only declared columns are kept, in declared order, cast to declared types,
-    so later projections prune the Parquet scan to what they use.
+    so later projections prune the Parquet scan to what they use. A source that
+    lacks a declared column raises an error that names it.
     """
     schema = SOURCES[table]
     df = spark.read.parquet(source_path(location, table))
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{source_path(location, table)} lacks the columns {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_sources(spark: SparkSession, location: str, tables: Sequence[str]) -> dict[str, DataFrame]:
@@ -81,7 +79,8 @@ def write_table(
     """
     if partition_by:
         df = df.repartitionByRange(*[F.col(c) for c in (*partition_by, *cluster_by)])
-    writer = df.write.mode("overwrite").format(fmt)
+    # Static mode also removes partitions that the new rows do not touch, whatever the session's setting.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
