@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolens.llm import line_dedup, mixing, pieces, quality, simhash
-from foliolens.llm.tables import pack, save, unpack
+from foliolens.llm.tables import save
 from foliolens.llm.text import count_words
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only the documents that the quality rules keep."""
-    judged = quality.judge(pack(docs, text=F.col("text")))
-    return unpack(judged.where("kept"))
+    return quality.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

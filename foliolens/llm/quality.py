@@ -124,6 +124,13 @@ def estimate_accuracies(votes: DataFrame, rounds: int = 30) -> list[float]:
     return counts.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, lambda x, _: improve(x))).first()[0]
 
 
+def _verdict(m: Column, accuracies: list[float]) -> tuple[Column, Column]:
+    """Whether a text with the measures ``m`` fails the base check, and the probability that it is good."""
+    n_words, repeated = m["words"]["n_words"], m["words"]["n_repeat_words"]
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+    return failed, _quality(_votes(m), F.array(*[F.lit(x) for x in accuracies]))
+
+
 def judge(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The given columns of ``docs`` (all by default) with each text's measures, ``base_failed``, ``kept`` and ``quality``.
 
@@ -133,11 +140,9 @@ def judge(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     kept. Repeated rows are judged alike; columns of the same names are replaced.
     """
     rows = save(docs.select(F.struct(*(columns or docs.columns)).alias("row"), measure(F.col("text")).alias("m")))
-    rows = rows.withColumn("votes", _votes(F.col("m")))
-    accuracies = F.array(*[F.lit(x) for x in estimate_accuracies(rows)])
-    m, quality = F.col("m"), _quality(F.col("votes"), accuracies)
+    m = F.col("m")
+    failed, quality = _verdict(m, estimate_accuracies(rows.select(_votes(m).alias("votes"))))
     n_words, repeated = m["words"]["n_words"], m["words"]["n_repeat_words"]
-    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     return unpack(
         rows,
         n_words=n_words,
@@ -149,3 +154,19 @@ def judge(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
         kept=~failed & (quality >= 0.5),
         quality=quality,
     )
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    The texts are measured twice, once to weigh the rules and once to filter, so
+    that no copy of them has to be written in between.
+    """
+    measures = save(docs.select(measure(F.col("text")).alias("m")))
+    accuracies = estimate_accuracies(measures.select(_votes(F.col("m")).alias("votes")))
+
+    def good(m: Column) -> Column:
+        failed, quality = _verdict(m, accuracies)
+        return ~failed & (quality >= 0.5)
+
+    return docs.where(let(measure(F.col("text")), good))

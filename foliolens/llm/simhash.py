@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from foliolens.llm.components import connect
-from foliolens.llm.tables import pack, save, unpack
+from foliolens.llm.tables import save, unpack
 
 #: Words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE = 4
@@ -98,6 +98,10 @@ def group_near_duplicates(docs: DataFrame, columns: list[str] | None = None, dis
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest ``doc_id``. Of repeated rows all stay."""
-    found = group_near_duplicates(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return unpack(found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    """The rows of ``docs`` without those that have a near duplicate of smaller ``doc_id`` in their group.
+
+    Only the ids to drop are written and joined, not the texts. Rows without a
+    ``doc_id`` stay, and of repeated rows all stay.
+    """
+    groups = group_near_duplicates(docs, ["doc_id"])
+    return docs.join(save(groups.where("component_id != doc_id").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
