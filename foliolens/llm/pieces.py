@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ MODEL = "piece_bpe_32k.model"
 CHUNK = 50_000
 
 #: Words whose pieces a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 350_000
 
 #: A word with the spaces before it. No piece has a space behind another character, so none reaches into the next word.
 WORD = re.compile(" +[^ ]*|[^ ]+")
@@ -30,7 +31,7 @@ WORD_START = re.compile("(?<=[^ ]) ")
 
 
 class Pieces(dict):
-    """A vocabulary with the best segmentation of each word met so far.
+    """A vocabulary with the ids of the best segmentation of each word met so far, as bytes.
 
     The model ranks its pieces by frequency. A piece's score is the logarithm of
     the chance that Zipf's law gives its rank, and a text's best segmentation is
@@ -45,6 +46,8 @@ class Pieces(dict):
         self.values = [x.encode() for x in names]
         self.values[first_byte : first_byte + 256] = [bytes([i]) for i in range(256)]
         self.scores = -np.log(np.arange(len(names)) + 1.0)
+        # Scores are below 0; a 0 stands for a beginning of pieces that is none itself.
+        self.known = {x[:n]: 0.0 for x in self.ids for n in range(1, len(x))} | {x: float(self.scores[i]) for x, i in self.ids.items()}
         self.reach = max(map(len, self.ids))
 
     @classmethod
@@ -61,16 +64,19 @@ class Pieces(dict):
         """The best score of each position that pieces beginning from ``start`` on and before ``stop`` reach, and where the last began."""
         best, last = [-math.inf] * (stop + self.reach + 1), [0] * (stop + self.reach + 1)
         best[start] = 0.0
+        known, n = self.known.get, len(text)
         for i in range(start, stop):
-            if best[i] == -math.inf:
+            so_far = best[i]
+            if so_far == -math.inf:
                 continue
-            for j in range(i + 1, min(len(text), i + self.reach) + 1):
-                piece = self.ids.get(text[i:j])
-                if piece is None and j > i + 1:
-                    continue
-                score = best[i] + (self.scores[-1] * len(text[i].encode()) if piece is None else self.scores[piece])
-                if score > best[j]:
-                    best[j], last[j] = score, i
+            for j in range(i + 1, min(n, i + self.reach) + 1):
+                score = known(text[i:j])
+                if j == i + 1 and not score:
+                    score = float(self.scores[-1]) * len(text[i].encode())
+                elif score is None:
+                    break
+                if score and so_far + score > best[j]:
+                    best[j], last[j] = so_far + score, i
         return best, last
 
     def trace(self, text: str, last: list[int], start: int, end: int) -> list[int]:
@@ -82,14 +88,15 @@ class Pieces(dict):
             end = last[end]
         return out[::-1]
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = self.trace(word, self.search(word, 0, len(word))[1], 0, len(word))
-        return found
+        found = self.trace(word, self.search(word, 0, len(word))[1], 0, len(word))
+        self[word] = ids = array("i", found).tobytes()
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, WORD.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.values.__getitem__, ids)).decode()[1:]
