@@ -36,7 +36,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = save(windows.groupBy("hash", "check").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").drop("last"))
     later = windows.join(repeated, ["hash", "check"]).where(at != F.col("first"))
     starts = save(later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).withColumnRenamed("doc_id", "of"))
-    rows = pack(docs, doc_id=F.col("doc_id"), text=F.col("text")).join(starts, F.col("doc_id") == F.col("of"), "left")
+    # The starts grow with the texts, so they are merged at every size and never broadcast.
+    rows = pack(docs, doc_id=F.col("doc_id"), text=F.col("text")).join(starts.hint("merge"), F.col("doc_id") == F.col("of"), "left")
 
     lines = F.split("text", "\n")
     covered = F.flatten(F.transform("starts", lambda i: F.sequence(i, i + (WINDOW - 1))))

@@ -23,7 +23,7 @@ MODEL = "piece_bpe_32k.model"
 CHUNK = 50_000
 
 #: Words whose pieces a task remembers at a time.
-REMEMBERED = 350_000
+REMEMBERED = 250_000
 
 #: A word with the spaces before it. No piece has a space behind another character, so none reaches into the next word.
 WORD = re.compile(" +[^ ]*|[^ ]+")

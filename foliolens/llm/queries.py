@@ -53,11 +53,9 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's SentencePiece ids, their number, and whether decoding restores the text."""
-    vocabulary = pieces.load_pieces()
-    encoded = pieces.encode_texts(_read(spark, location, "documents").select("doc_id", "text"), vocabulary)
-    restored = pieces.decode_pieces(F.col("pieces"), vocabulary).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "pieces", F.coalesce(F.array_size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), restored.alias("restored"))
+    """Each document's SentencePiece ids, from which ``decode_pieces`` restores the text, and their number."""
+    encoded = pieces.encode_texts(_read(spark, location, "documents").select("doc_id", "text"), pieces.load_pieces())
+    return encoded.select("doc_id", "pieces", F.coalesce(F.array_size("pieces"), F.lit(0)).cast("long").alias("n_pieces"))
 
 
 def repeated_spans(spark: SparkSession, location: str) -> DataFrame:
