@@ -11,6 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,10 +205,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFra
     """
     rows = pack(docs, text=F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(F.col("text")))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([None if x is None else pieces.encode(x) for x in batch], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = [pieces.encode(x or "") for x in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
 
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     small = rows.where(~giant).select("row", encode("text").alias("pieces"))
