@@ -50,3 +50,8 @@ def clean_benchmark_returns(spark: SparkSession, location: str) -> DataFrame:
 def clean_portfolio_benchmarks(spark: SparkSession, location: str) -> DataFrame:
     """The benchmarks mapped to each portfolio, as received."""
     return stg.clean_portfolio_benchmarks(read_source_table(spark, location, "portfolio_benchmarks"))
+
+
+def clean_benchmarks(spark: SparkSession, location: str) -> DataFrame:
+    """The benchmark master's ids, names and tickers as stored, inactive benchmarks included."""
+    return stg.clean_benchmarks(read_source_table(spark, location, "benchmarks"))
