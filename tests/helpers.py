@@ -11,7 +11,7 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "foliolens" / "operators" / "sql"
 TABLES = (
-    "securities", "brokers", "market_prices", "benchmark_returns", "portfolios", "portfolio_benchmarks",
+    "securities", "brokers", "market_prices", "benchmarks", "benchmark_returns", "portfolios", "portfolio_benchmarks",
     "valuations", "positions_daily", "trades", "cashflows", "model_runs", "run_reports", "pages",
 )
 
