@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the SentencePiece ids of their texts in ``pieces``."""
-    return pieces.encode_texts(docs, pieces.load_pieces())
+    """The documents with the SentencePiece ids of their texts in ``pieces``, and in ``restored`` whether these decode to the whole text."""
+    return pieces.encode_and_restore(docs, pieces.load_pieces())
 
 
 STAGES = [

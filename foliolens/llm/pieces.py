@@ -100,7 +100,7 @@ class Pieces(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.values.__getitem__, ids)).decode()[1:]
+        return b"".join(map(self.values.__getitem__, ids.tolist())).decode()[1:]
 
     def middle(self, text: str, size: int) -> tuple[int, int]:
         """The first and last word start that every segmentation of a chunk passes; the chunk's ends if there is none."""
@@ -216,3 +216,15 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFra
     giants = save(rows.where(giant).select(F.monotonically_increasing_id().alias("key"), "row", "text"))
     found = giants.select("key", "row").join(_encode_giants(giants.select("key", "text"), pieces, chunk), "key")
     return unpack(small.unionByName(found.select("row", "pieces")), pieces=F.col("pieces"))
+
+
+def encode_and_restore(docs: DataFrame, pieces: Pieces, columns: list[str] | None = None, chunk: int = CHUNK) -> DataFrame:
+    """The given columns of ``docs`` (all by default) with ``pieces`` and ``restored``, whether these decode to the whole text.
+
+    The encoded table is saved and then decoded in a job of its own, so no task
+    holds what both steps need. Texts are compared by their SHA-256 digests, as the
+    saved table may not hold them. A NULL text is restored as NULL.
+    """
+    rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), "text", F.sha2("text", 256).alias("digest"))
+    encoded = save(encode_texts(rows, pieces, chunk).select("row", "digest", "pieces"))
+    return unpack(encoded, pieces=F.col("pieces"), restored=F.sha2(decode_pieces(F.col("pieces"), pieces), 256).eqNullSafe(F.col("digest")))

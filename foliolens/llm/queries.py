@@ -53,9 +53,9 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's SentencePiece ids, from which ``decode_pieces`` restores the text, and their number."""
-    encoded = pieces.encode_texts(_read(spark, location, "documents").select("doc_id", "text"), pieces.load_pieces())
-    return encoded.select("doc_id", "pieces", F.coalesce(F.array_size("pieces"), F.lit(0)).cast("long").alias("n_pieces"))
+    """Each document's SentencePiece ids, their number, and whether decoding them restores the whole text."""
+    encoded = pieces.encode_and_restore(_read(spark, location, "documents"), pieces.load_pieces(), ["doc_id"])
+    return encoded.select("doc_id", "pieces", F.coalesce(F.array_size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "restored")
 
 
 def repeated_spans(spark: SparkSession, location: str) -> DataFrame:

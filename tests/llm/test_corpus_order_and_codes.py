@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from foliolens.llm import curve_shards, language, language_model, mixing, pieces, vectors
+import corpus_pipeline
+from foliolens.llm import curve_shards, language, language_model, mixing, pieces, queries, vectors
 from foliolens.llm.text import count_words
 
 
@@ -62,6 +63,21 @@ def test_every_text_is_restored_whole_or_in_chunks(odd_docs, no_docs):
     assert pieces.encode_texts(no_docs, vocabulary).count() == 0
 
 
+def test_encoded_documents_tell_whether_their_texts_are_restored(spark, odd_docs, scratch, monkeypatch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = corpus_pipeline.encode(spark, odd_docs, scratch)
+    assert kept.columns == [*odd_docs.columns, "pieces", "restored"]
+    for rows in (kept.collect(), queries.piece_encoding(spark, scratch).collect()):
+        assert len(rows) == odd_docs.count()
+        assert all(r.restored for r in rows)
+    # Made up for the test: a vocabulary that decodes every piece to a blank.
+    broken = pieces.load_pieces()
+    broken.values = [b" "] * len(broken.values)
+    monkeypatch.setattr(pieces, "load_pieces", lambda: broken)
+    lost = queries.piece_encoding(spark, scratch).collect()
+    assert {r.doc_id for r in lost if r.restored} == {0, 1}
+
+
 def test_languages_lean_on_host_and_markup_where_text_is_short(spark, no_docs):
     examples = spark.createDataFrame([("en", "the house and the tree with the dog " * 20), ("de", "das haus und der baum mit dem hund " * 20)], "lang string, text string")
     page = '<html lang="{}"><script>the the the</script><p>{}</p></html>'
