@@ -121,6 +121,18 @@ def test_the_model_beats_word_frequencies_on_held_out_texts(spark, odd_docs, no_
     assert language_model.score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def test_attention_learns_from_every_part_of_a_text(spark):
+    chance, ranks = np.random.default_rng(3), language_model.load_ranks()
+    text = " ".join("".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(2000))
+    encoded = language_model.encode_subwords(spark.createDataFrame([(text,)], "text string"), ranks)
+    shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
+    table = spark.sparkContext.broadcast(chance.random((language_model.END + 1, language_model.END + 1, language_model.KINDS), np.float32))
+    before, after = language_model.Attention.start(shares).weights[0], language_model.train_attention(encoded, shares, table)[0]
+    met = np.unique(np.frombuffer(encoded.first().ids, np.uint16))
+    assert len(met) > 300
+    assert (before[met] != after[met]).any(axis=1).all()
+
+
 def test_attention_gradient_equals_differences():
     chance = np.random.default_rng(0)
     shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
