@@ -121,6 +121,14 @@ def test_the_model_beats_word_frequencies_on_held_out_texts(spark, odd_docs, no_
     assert language_model.score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def test_kinds_show_behind_thousands_of_equal_texts(spark):
+    texts = ["the same words in each of these texts " * 5] * 3000 + ["0123 4567 8901 2345 " * 10] * 40
+    encoded = language_model.encode_subwords(spark.createDataFrame([(x,) for x in texts], "text string"), language_model.load_ranks()).cache()
+    shares = language_model.find_kinds(encoded)
+    many, few = (np.log(shares)[:, np.frombuffer(r.ids, np.uint16)].sum(axis=1).argmax() for r in (encoded.first(), encoded.tail(1)[0]))
+    assert many != few
+
+
 def test_attention_learns_from_every_part_of_a_text(spark):
     chance, ranks = np.random.default_rng(3), language_model.load_ranks()
     text = " ".join("".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(2000))
