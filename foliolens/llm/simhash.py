@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from foliolens.llm.components import connect
-from foliolens.llm.tables import save, unpack
+from foliolens.llm.tables import pack, save, unpack
 
 #: Words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE = 4
@@ -98,10 +98,15 @@ def group_near_duplicates(docs: DataFrame, columns: list[str] | None = None, dis
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate of smaller ``doc_id`` in their group.
+    """Exactly one row of ``docs`` from each group of near duplicates: the one of smallest ``doc_id``.
 
-    Only the ids to drop are written and joined, not the texts. Rows without a
-    ``doc_id`` stay, and of repeated rows all stay.
+    Rows are told apart by a number of their own, so repeated, shared and missing ids
+    neither keep a second row of a group nor drop one of another. A row without
+    a ``doc_id`` is kept only if its whole group has none.
     """
-    groups = group_near_duplicates(docs, ["doc_id"])
-    return docs.join(save(groups.where("component_id != doc_id").select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    rows = save(pack(docs, key=F.monotonically_increasing_id()))
+    numbered = rows.select(F.col("row.doc_id").alias("id"), F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    groups = save(group_near_duplicates(numbered, ["id", "doc_id"]).select("id", F.col("doc_id").alias("key"), "component_id"))
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key"))["key"].alias("first"))
+    dropped = save(groups.join(save(firsts), "component_id").where("key != first").select("key"))
+    return rows.join(dropped, "key", "left_anti").select("row.*")

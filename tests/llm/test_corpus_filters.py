@@ -14,6 +14,15 @@ def _texts(spark, texts):
     return spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    chance = random.Random(8)
+    a, b, c = (" ".join(str(chance.random()) for _ in range(50)) for _ in range(3))
+    # Repeated rows, rows without an id, and an id that two different texts share.
+    rows = [(1, a), (1, a), (None, a), (2, a), (2, b), (3, b), (None, c), (None, c)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (2, b), (0, c)])
+
+
 def test_measures_of_a_text(spark):
     text = "a b c x\nd | e\nd | e\n\n a b c"
     got = quality.judge(_texts(spark, [text, None]), ["doc_id"]).orderBy("doc_id").collect()
