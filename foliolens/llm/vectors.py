@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,13 @@ COSINE = 0.95
 #: A direction joins a unit vector from each of so many blocks of coordinates.
 BLOCKS = 2
 
-#: There are so many independent sets of directions, and in each about so many lie close enough to a vector.
-#: With these, the tests find 99 % of the links of cosine 0.952 between random vectors; more miss fewer.
-SETS = 4
+#: In each independent set of directions, about so many lie close enough to a vector.
 FILTERS = 6
 
+#: There are at least so many sets, and as many as it takes to miss no more than this share of the links between random vectors.
+SETS = 4
+MISSED = 0.01
+
 #: Vectors compared at once; a direction with more of them is dealt out to several tasks.
 BATCH = 1024
 
@@ -69,6 +72,25 @@ class Directions:
         return out
 
 
+def choose_directions(dims: int, size: int, cosine: float) -> list[Directions]:
+    """As many sets of directions as find all but ``MISSED`` of the pairs that have just this cosine.
+
+    The more directions a set has, the closer a vector must lie to one, and the more pairs share none. How many do is
+    tried on random pairs.
+    """
+    sets = [Directions(dims, size, number) for number in range(SETS)]
+    random = np.random.default_rng(dims)
+    a, b = random.standard_normal((2, 1000, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-9)
+    b = cosine * a + math.sqrt(max(0.0, 1 - cosine**2)) * b
+    missed = np.mean([np.intersect1d(x, y).size == 0 for s in sets for x, y in zip(s.near(a), s.near(b), strict=True)])
+    # Where hardly any pair is found, as in one dimension, more sets would not help.
+    needed = math.ceil(math.log(MISSED) / math.log(missed)) if 0 < missed < 0.9 else SETS
+    return sets + [Directions(dims, size, number) for number in range(SETS, needed)]
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     x = np.stack(vectors.to_numpy()).astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
@@ -117,9 +139,9 @@ def link_vectors(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to the rows of ``vec_id`` and ``embedding``.
 
     Two vectors are linked if their cosine, in double precision, is at least
-    ``cosine``. Vectors are compared if a random direction lies close to both, which
-    finds almost all links of that cosine, and more surely those above it; no
-    link below it is reported. ``n_links`` counts the other vectors linked
+    ``cosine``. Vectors are compared if a random direction lies close to both. There are as
+    many directions as find 99 % of the links of that cosine between random vectors, for
+    tables of any size, and more of those above it; no link below it is reported. ``n_links`` counts the other vectors linked
     directly, and ``component_id`` is the smallest ``vec_id`` reachable over links,
     itself included; ``kept`` marks that one. Equal vectors are compared once. Vectors of
     different lengths are not linked, nor are rows without an id and vectors that
@@ -140,7 +162,7 @@ def link_vectors(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
             lengths = batch["vector"].map(len)
             for dims, part in batch.groupby(lengths):
                 if dims not in known:
-                    known[dims] = [Directions(dims, size, number) for number in range(SETS)]
+                    known[dims] = choose_directions(dims, size, cosine)
                 near = [x.near(_unit(part["vector"])) for x in known[dims]]
                 yield part.assign(filters=[np.concatenate(x) for x in zip(*near, strict=True)])
 

@@ -107,6 +107,18 @@ def test_vector_links_reach_almost_all_of_brute_force(spark):
     assert vectors.link_vectors(df.limit(0)).count() == 0
 
 
+def test_large_tables_miss_no_more_vector_links_than_small_ones():
+    chance = np.random.default_rng(6)
+    x, y = chance.standard_normal((2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + (1 - 0.95**2) ** 0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    for n in (3000, 5_000_000):
+        near = [(s.near(x), s.near(y)) for s in vectors.choose_directions(64, round((4 * n) ** 0.5), 0.95)]
+        missed = np.mean([all(np.intersect1d(a[i], b[i]).size == 0 for a, b in near) for i in range(len(x))])
+        assert missed < 0.017
+
+
 def test_the_model_beats_word_frequencies_on_held_out_texts(spark, odd_docs, no_docs):
     chance = random.Random(4)
     kinds = [["ba", "di", "ku", "lo"], ["sch", "ung", "ein", "ver"]]
