@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolens.llm import curve_shards, language, language_model, line_dedup, mixing, pieces, quality, simhash, span_dedup, vectors
+from foliolens.llm import curve_shards, fill_in_middle, language, language_model, line_dedup, mixing, pieces, quality, simhash, span_dedup, token_counts, vectors
 from foliolens.llm.text import count_words
 
 
@@ -78,3 +78,17 @@ def text_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's log10 probability under the language model and under single words' frequencies."""
     scored = language_model.score_texts(_read(spark, location, "documents"), ~held_out(), ["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middles(spark: SparkSession, location: str) -> DataFrame:
+    """How each document is cut to learn filling in its middle, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_read(spark, location, "documents"), F.col("doc_id"), ["doc_id"])
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def token_totals(spark: SparkSession, location: str, limit: int = 2048) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    docs = _read(spark, location, "documents").select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, token_counts.load_definition(), ["doc_id", "n_bytes"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
