@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 COMMENTS = r"('[^']*+(?:''[^']*+)*+')|--[^\n]*+|/\*[\s\S]*?(?:\*/|\z)"
 JOIN = r"(?i)\b(?:inner|left|right|full|cross)(?:\s+outer)?\s+join\b"
 CTE = r"(?i)(?:\bwith\b(?:\s+recursive\b)?|,)\s*[a-z_][a-z0-9_]*\s+as\s*\("
-# The named windows of a WINDOW clause look like common table expressions; their definitions may hold function calls.
-_SPEC = r"[a-z_][a-z0-9_]*\s+as\s*\((?:[^()]++|\([^()]*+\))*+\)"
-NAMED_WINDOWS = rf"(?i)\bwindow\s+{_SPEC}(?:\s*,\s*{_SPEC})*+"
+# The named windows of a WINDOW clause look like common table expressions.
+NAMED_WINDOW = r"(?i)\bwindow\s+[a-z_][a-z0-9_]*\s+as\s*\("
+# What opens or closes a parenthesis, with the word or comma and the name before one that defines something.
+PARENTHESES = r"(?i)(?:\b(?:with(?:\s+recursive)?|window)\b|,)\s*[a-z_][a-z0-9_]*\s+as\s*\(|[()]"
+QUOTED = r"'[^']*+(?:''[^']*+)*+'"
 WINDOW = r"(?i)\bover\s*\("
 KEYWORDS = {"join_count": r"(?i)\bjoin\b", "cte_count": r"(?i)\bwith\b", "window_function_count": r"(?i)\bover\b"}
 
@@ -29,6 +31,31 @@ def strip_comments(sql: Column) -> Column:
     return F.regexp_replace(sql, COMMENTS, "$1")
 
 
+def _count_in_with_lists(text: Column) -> Column:
+    """How many names a WITH list defines, told from those of WINDOW clauses at any depth of parentheses.
+
+    ``lists`` holds, for each open parenthesis, which kind of list stands in
+    it: a comma continues the list at its own depth.
+    """
+    found = F.regexp_extract_all(F.regexp_replace(text, QUOTED, "''"), F.lit(PARENTHESES), F.lit(0))
+    none, with_list, window_list = F.lit(0), F.lit(1), F.lit(2)
+
+    def step(state: Column, token: Column) -> Column:
+        lists, count = state["lists"], state["count"]
+        around = F.slice(lists, F.lit(1), F.greatest(F.size(lists) - 1, F.lit(0)))
+        begins = F.when(token.rlike("(?i)^with"), with_list).when(token.rlike("(?i)^window"), window_list)
+        continues = token.startswith(",") & (F.element_at(lists, -1) == with_list)
+        opened = F.when(begins.isNotNull(), F.concat(around, F.array(begins, none))).otherwise(F.array_append(lists, none))
+        closed = F.when(F.size(lists) > 1, around).otherwise(lists)
+        return F.struct(
+            F.when(token == ")", closed).otherwise(opened).alias("lists"),
+            (count + F.when((begins == with_list) | continues, 1).otherwise(0)).alias("count"),
+        )
+
+    start = F.struct(F.array(none).alias("lists"), F.lit(0).alias("count"))
+    return F.aggregate(found, start, step, lambda state: state["count"])
+
+
 def complexity_columns(sql: Column, mode: str = "structural") -> dict[str, Column]:
     """join_count, cte_count and window_function_count as int columns."""
     if mode == "keyword":
@@ -36,8 +63,9 @@ def complexity_columns(sql: Column, mode: str = "structural") -> dict[str, Colum
     if mode != "structural":
         raise ValueError("mode must be 'structural' or 'keyword'")
     text = strip_comments(sql)
+    ctes = F.when(text.rlike(NAMED_WINDOW), _count_in_with_lists(text)).otherwise(F.regexp_count(text, F.lit(CTE)))
     return {
         "join_count": F.regexp_count(text, F.lit(JOIN)).cast("int"),
-        "cte_count": F.regexp_count(F.regexp_replace(text, NAMED_WINDOWS, " "), F.lit(CTE)).cast("int"),
+        "cte_count": ctes.cast("int"),
         "window_function_count": F.regexp_count(text, F.lit(WINDOW)).cast("int"),
     }

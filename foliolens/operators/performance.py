@@ -442,3 +442,64 @@ def sector_covariance(returns: DataFrame, sector_returns: DataFrame) -> DataFram
     return joined.select(
         "portfolio_id", "position_date", "sector", "portfolio_return", "sector_return", cov.alias("covariance")
     ).withColumn("covariance_x100", rounded(F.lit(100.0) * F.col("covariance"), 6))
+
+
+def fund_performance(returns: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Daily value, pnl, return and trailing risk of each fund, rolled up from its portfolios.
+
+    A portfolio's first day, or one after a value that is not positive, adds
+    to the fund's value but not to its return. Portfolios without a fund or
+    not listed form one fund NULL. "90d" means the fund's last 90 rows.
+    """
+    funds = portfolios.select("portfolio_id", "fund_id")
+    carried = F.col("prev_nav_usd") > 0
+    days = returns.join(funds, "portfolio_id", "left").groupBy("fund_id", "valuation_date").agg(
+        F.count(F.lit(1)).alias("portfolio_count"),
+        F.sum("nav_usd").alias("fund_nav_usd"),
+        F.coalesce(F.sum(F.when(carried, F.col("daily_pnl"))), F.lit(0)).cast("decimal(29,2)").alias("fund_pnl"),
+        F.coalesce(F.sum(F.when(carried, F.col("prev_nav_usd"))), F.lit(0)).cast("decimal(28,2)").alias("opening_nav_usd"),
+    )
+    rolled = days.withColumn("fund_return", F.coalesce(ratio("fund_pnl", "opening_nav_usd"), F.lit(0.0)))
+    last_90 = trailing(series(["fund_id"], ["valuation_date"]), 90)
+    return rolled.select(
+        "*",
+        F.sum("fund_return").over(last_90).alias("return_90d"),
+        F.stddev_samp("fund_return").over(last_90).alias("volatility_90d"),
+    )
+
+
+def benchmark_scorecard(returns: DataFrame, mapping: DataFrame, benchmark_returns: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Each portfolio against every benchmark mapped to it, over all days that both have.
+
+    Tracking error is the sample deviation of the excess return, the
+    information ratio its mean over that, beta the covariance of both returns
+    over the benchmark's variance. Nothing is annualized. Pairs without a
+    common day stay, with 0 days. All measures come from one aggregation.
+    """
+    pair = ["portfolio_id", "benchmark_id"]
+    pairs = mapping.select(*pair).distinct()
+    market = benchmark_returns.select("benchmark_id", F.col("return_date").alias("valuation_date"), F.col("daily_return").cast("double").alias("b"))
+    days = returns.select("portfolio_id", "valuation_date", F.col("daily_return").alias("r")).join(pairs, "portfolio_id").join(market, ["benchmark_id", "valuation_date"])
+    excess = F.col("r") - F.col("b")
+    measured = days.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("valuation_date").alias("first_date"),
+        F.max("valuation_date").alias("last_date"),
+        F.avg(excess).alias("mean_excess"),
+        F.count_if(excess > 0).alias("_ahead"),
+        F.stddev_samp(excess).alias("tracking_error"),
+        F.covar_pop("r", "b").alias("_together"),
+        F.var_pop("b").alias("_market"),
+        F.var_pop("r").alias("_own"),
+    )
+    names = benchmarks.select("benchmark_id", "benchmark_name")
+    return pairs.join(names, "benchmark_id", "left").join(measured, pair, "left").select(
+        *pair, "benchmark_name",
+        F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+        "first_date", "last_date", "mean_excess",
+        ratio(F.lit(100) * F.col("_ahead"), "days").alias("outperform_pct"),
+        "tracking_error",
+        ratio("mean_excess", "tracking_error").alias("information_ratio"),
+        ratio("_together", "_market").alias("beta"),
+        ratio("_together", F.sqrt(F.col("_market")) * F.sqrt(F.col("_own"))).alias("correlation"),
+    )

@@ -287,7 +287,7 @@ def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, unit: str
     half_dlat = F.radians(lat2 - lat1) / 2
     half_dlon = F.radians(lon2 - lon1) / 2
     a = F.pow(F.sin(half_dlat), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(half_dlon), 2)
-    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
+    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
     if unit == "km":
         return miles * F.lit(KM_PER_MILE)
     if unit != "mi":

@@ -113,7 +113,8 @@ def estimate_cost(clean: DataFrame, standard: float = STANDARD_PRICE, enterprise
     )
 
 
-def _exact_sum(c: str | Column, scale: int = 6) -> Column:
+def exact_sum(c: str | Column, scale: int = 12) -> Column:
+    """The sum of the values at ``scale`` decimal places, so that it does not depend on the order of the rows."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(f"decimal(28,{scale})")).cast("double")
 
@@ -132,7 +133,7 @@ def run_summary(clean: DataFrame) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.count(F.lit(1)).cast("bigint").alias("model_count"),
         F.count_if(F.col("status").isin("error", "partial")).cast("bigint").alias("error_count"),
-        _exact_sum(t).alias("total_time"),
+        exact_sum(t).alias("total_time"),
         F.avg(t).alias("mean_time"),
         F.median(t).alias("median_time"),
         F.coalesce(F.stddev_samp(t), F.lit(0.0)).alias("stddev_time"),
@@ -140,8 +141,8 @@ def run_summary(clean: DataFrame) -> DataFrame:
         F.max(t).alias("max_time"),
         F.sum("rows_produced").cast("bigint").alias("total_rows"),
         F.sum("bytes_scanned").cast("bigint").alias("total_bytes"),
-        _exact_sum("estimated_credits", 4).alias("total_credits"),
-        _exact_sum("estimated_cost_usd", 2).alias("total_cost_usd"),
+        exact_sum("estimated_credits", 4).alias("total_credits"),
+        exact_sum("estimated_cost_usd", 2).alias("total_cost_usd"),
         F.count("output_hash").alias("_hashed"),
     )
     mean = F.col("mean_time")
@@ -159,7 +160,7 @@ def layer_breakdown(clean: DataFrame) -> DataFrame:
     t = F.col("execution_time")
     agg = clean.groupBy("run_id", F.col("model_layer").alias("layer")).agg(
         F.count(F.lit(1)).cast("bigint").alias("model_count"),
-        _exact_sum(t).alias("_total"),
+        exact_sum(t).alias("_total"),
         F.sum("rows_produced").cast("bigint").alias("total_rows"),
     )
     return agg.select(
@@ -449,10 +450,10 @@ def comparison_summary(compared: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "improved").cast("bigint").alias("improved"),
         F.count_if(F.col("status") == "regressed").cast("bigint").alias("regressed"),
         F.count_if(F.col("status") == "neutral").cast("bigint").alias("neutral"),
-        _exact_sum(F.when(both_t, bt)).alias("_bt"),
-        _exact_sum(F.when(both_t, ct)).alias("_ct"),
-        _exact_sum(F.when(both_c, bc), 2).alias("_bc"),
-        _exact_sum(F.when(both_c, cc), 2).alias("_cc"),
+        exact_sum(F.when(both_t, bt)).alias("_bt"),
+        exact_sum(F.when(both_t, ct)).alias("_ct"),
+        exact_sum(F.when(both_c, bc), 2).alias("_bc"),
+        exact_sum(F.when(both_c, cc), 2).alias("_cc"),
         F.avg("cost_delta").alias("_mcd"),
         F.avg(F.abs("cost_delta")).alias("_macd"),
     )
@@ -599,6 +600,31 @@ def lineage_fan_out(runs: DataFrame) -> DataFrame:
     ).withColumn("fan_out", F.size("downstream").cast("int"))
 
 
+def lineage_by_tag(runs: DataFrame) -> DataFrame:
+    """Per pipeline, tag and model carrying it: direct neighbours that carry it too, and fan-out.
+
+    A model carries a tag if any of its rows in the pipeline lists it. An
+    edge counts for every tag that both of its ends carry; a chain through a
+    model without the tag gives none.
+    """
+    tagged = runs.select("pipeline", F.explode("tags").alias("tag"), "model_name").filter("tag IS NOT NULL").distinct()
+    edges = lineage_edges(runs)
+    ups, downs = (tagged.select("pipeline", "tag", F.col("model_name").alias(end)) for end in ("upstream", "downstream"))
+    shared = edges.join(ups, ["pipeline", "upstream"]).join(downs, ["pipeline", "tag", "downstream"])
+    # Every edge stands at both of its ends, so one aggregation gives both lists.
+    ends = shared.select(
+        "pipeline", "tag",
+        F.inline(F.array(
+            F.struct(F.col("downstream").alias("model_name"), F.col("upstream").alias("above"), F.lit(None).cast("string").alias("below")),
+            F.struct(F.col("upstream").alias("model_name"), F.lit(None).cast("string").alias("above"), F.col("downstream").alias("below")),
+        )),
+    )
+    alone = tagged.select("*", F.lit(None).cast("string").alias("above"), F.lit(None).cast("string").alias("below"))
+    return alone.unionByName(ends).groupBy("pipeline", "tag", "model_name").agg(
+        F.sort_array(F.collect_set("above")).alias("upstream"), F.sort_array(F.collect_set("below")).alias("downstream")
+    ).withColumn("fan_out", F.size("downstream").cast("int"))
+
+
 def _path_times(own: dict[str, float], upstream: dict[str, set[str]]) -> dict[str, float]:
     """Each model's own time plus the longest chain of times above it; models on or below a cycle are left out."""
     waits = {model: len(above) for model, above in upstream.items()}
@@ -652,10 +678,10 @@ def materialization_candidates(clean: DataFrame, fan_out: DataFrame) -> DataFram
 def hottest_models(clean: DataFrame, candidates: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` slowest models per run, with the run's total time and view re-evaluation cost."""
     run = Window.partitionBy("run_id")
-    view_cost = candidates.groupBy("run_id").agg(_exact_sum("reevaluation_cost", 4).alias("run_view_cost"))
+    view_cost = candidates.groupBy("run_id").agg(exact_sum("reevaluation_cost", 4).alias("run_view_cost"))
     ranked = clean.select(
         "run_id", "model_name", "execution_time",
-        F.sum(F.col("execution_time").cast("decimal(28,6)")).over(run).cast("double").alias("run_total_time"),
+        F.sum(F.col("execution_time").cast("decimal(28,12)")).over(run).cast("double").alias("run_total_time"),
         F.row_number().over(run.orderBy(F.col("execution_time").desc(), F.col("model_name").asc())).alias("position"),
     ).filter(F.col("position") <= n)
     return ranked.join(view_cost, "run_id", "left").select(
@@ -696,8 +722,8 @@ def attach_query_history(clean: DataFrame, history: DataFrame) -> DataFrame:
         F.col("bytes_scanned").alias("_h_bytes"),
         F.col("rows_produced").alias("_h_rows"),
         F.col("credits_used").alias("_h_credits"),
-        (F.col("execution_time_ms") / F.lit(1000.0)).alias("_h_time"),
-        (F.col("compilation_time") / F.lit(1000.0)).alias("_h_compile"),
+        (F.col("elapsed_ms") / F.lit(1000.0)).alias("_h_time"),
+        (F.col("compilation_ms") / F.lit(1000.0)).alias("_h_compile"),
     )
     joined = clean.join(h, "query_id", "left")
 

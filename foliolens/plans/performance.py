@@ -101,3 +101,14 @@ def volatility_report(spark: SparkSession, location: str) -> DataFrame:
 
 def calendar_report(spark: SparkSession, location: str) -> DataFrame:
     return pf.calendar_report(pf.calendar_performance(daily_returns(spark, location)))
+
+
+def fund_performance(spark: SparkSession, location: str) -> DataFrame:
+    return pf.fund_performance(daily_returns(spark, location), read_source_table(spark, location, "portfolios"))
+
+
+def benchmark_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    return pf.benchmark_scorecard(
+        daily_returns(spark, location), benchmark_mapping(spark, location), benchmark_series(spark, location),
+        stg.clean_benchmarks(read_source_table(spark, location, "benchmarks")),
+    )

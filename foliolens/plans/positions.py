@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolens.operators import positions as ps
+from foliolens.operators import reconciliation
 from foliolens.operators import staging as stg
 from foliolens.sources.tables import read_source_table
 
@@ -114,3 +115,15 @@ def position_lifecycle_report(spark: SparkSession, location: str) -> DataFrame:
 
 def top_performers_report(spark: SparkSession, location: str) -> DataFrame:
     return ps.top_performers_report(holding_returns(spark, location), staged_securities(spark, location))
+
+
+def position_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Each holding's change in quantity between snapshots against the trades booked in between."""
+    trades = stg.clean_trades(read_source_table(spark, location, "trades"))
+    return reconciliation.reconcile_positions(staged_positions(spark, location), trades)
+
+
+def uncovered_trades(spark: SparkSession, location: str) -> DataFrame:
+    """The trades that no interval between two snapshots covers."""
+    trades = stg.clean_trades(read_source_table(spark, location, "trades"))
+    return reconciliation.uncovered_trades(staged_positions(spark, location), trades)

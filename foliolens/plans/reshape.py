@@ -99,6 +99,13 @@ def bucketize(spark: SparkSession, location: str) -> DataFrame:
     return rs.bucketize(trades, "price", lo, hi, n).select("trade_id", "price", "bucket")
 
 
+def add_distance(spark: SparkSession, location: str) -> DataFrame:
+    """The distance in kilometres that each order travels from its desk to the venue."""
+    routes = read_source_table(spark, location, "order_routes")
+    ends = ("desk_latitude", "desk_longitude", "venue_latitude", "venue_longitude")
+    return rs.add_distance(routes, *ends, unit="km", name="distance_km").withColumn("distance_km", F.round("distance_km", 6))
+
+
 def split_urls(spark: SparkSession, location: str) -> DataFrame:
     pages = read_source_table(spark, location, "pages")
     return rs.split_urls(pages, "url", URL_PARAMETERS).select("page_id", "url", "host", "path", *URL_PARAMETERS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolens.functions.sql_text import complexity_columns
+from foliolens.operators import measured, report_chain
 from foliolens.operators import runs as rh
 from foliolens.sources import artifacts, reports
 from foliolens.sources.tables import read_source_table
@@ -144,10 +145,52 @@ def estimate_cost(spark: SparkSession, location: str) -> DataFrame:
     return rh.estimate_cost(cleaned_runs(spark, location))
 
 
+def _newest_artifacts(spark: SparkSession, location: str) -> DataFrame:
+    return artifacts.newest_documents(read_source_table(spark, location, "run_artifacts"))
+
+
 def read_model_artifacts(spark: SparkSession, location: str) -> DataFrame:
     """One row per run and model from the newest model definitions and run results received for each run."""
-    received = read_source_table(spark, location, "run_artifacts")
-    newest = F.max_by("body", F.struct("received_at", "artifact_id")).alias("body")
-    documents = received.filter(F.try_parse_json("body").isNotNull()).groupBy("run_id", "kind").agg(newest)
-    manifests = artifacts.parse_manifests(documents.filter("kind = 'manifest'"))
-    return artifacts.model_runs_from_artifacts(manifests, artifacts.parse_run_results(documents.filter("kind = 'run_results'")))
+    newest = _newest_artifacts(spark, location)
+    return artifacts.model_runs_from_artifacts(artifacts.declared_models(newest), artifacts.model_results(newest))
+
+
+def model_row_widths(spark: SparkSession, location: str) -> DataFrame:
+    """Each model's columns and the bytes that a row of them takes, by the types declared for the run."""
+    return artifacts.declared_models(_newest_artifacts(spark, location)).select("run_id", "unique_id", "model_name", "column_count", "row_width")
+
+
+def measured_models(spark: SparkSession, location: str) -> DataFrame:
+    """Every model of the runs that left both kinds of documents, measured by the warehouse's query log."""
+    newest = _newest_artifacts(spark, location)
+    with_results = newest.filter("kind = 'run_results'").select("run_id")
+    models = artifacts.declared_models(newest).join(with_results, "run_id", "left_semi")
+    return measured.measure_models(models, artifacts.model_results(newest), read_source_table(spark, location, "query_history"))
+
+
+def measure_runs(spark: SparkSession, location: str) -> DataFrame:
+    return measured.measured_runs(measured_models(spark, location))
+
+
+def profile_runs(spark: SparkSession, location: str) -> DataFrame:
+    return measured.profile_runs(measured.profile_models(measured_models(spark, location)))
+
+
+def lineage_by_tag(spark: SparkSession, location: str) -> DataFrame:
+    return rh.lineage_by_tag(read_source_table(spark, location, "model_runs"))
+
+
+def compare_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Each received report against the one before it in its pipeline."""
+    judged = reports.judge_reports(read_source_table(spark, location, "run_reports"))
+    pairs = report_chain.report_pairs(judged)
+    return report_chain.compare_reports(pairs, report_chain.compared_models(pairs, reports.judge_models(judged)))
+
+
+def attach_query_history(spark: SparkSession, location: str) -> DataFrame:
+    """Each model run with what the warehouse measured for its query in place of the recorded estimates."""
+    found = rh.attach_query_history(cleaned_runs(spark, location), read_source_table(spark, location, "query_history"))
+    return found.select(
+        "run_id", "model_name", "query_id", "bytes_scanned", "rows_produced", "estimated_credits", "execution_time",
+        "self_time", "measured",
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolens.operators import cashflows as cf
+from foliolens.operators import lots
 from foliolens.operators import staging as stg
 from foliolens.operators import trades as tr
 from foliolens.sources.tables import read_source_table
@@ -74,3 +75,19 @@ def portfolio_attributes(spark: SparkSession, location: str) -> DataFrame:
 
 def clean_market_prices(spark: SparkSession, location: str) -> DataFrame:
     return stg.clean_market_prices(read_source_table(spark, location, "market_prices"))
+
+
+def trade_slippage(spark: SparkSession, location: str) -> DataFrame:
+    """What each trade cost against its security's last known market close."""
+    days = read_source_table(spark, location, "trades").select("security_id", "trade_date").distinct()
+    return tr.trade_slippage(enriched_trades(spark, location), tr.last_closes(days, clean_market_prices(spark, location)))
+
+
+def realized_gains(spark: SparkSession, location: str) -> DataFrame:
+    """Each sale matched with the oldest open purchases of its holding."""
+    return lots.realized_gains(lots.lot_ledger(read_source_table(spark, location, "trades")))
+
+
+def open_lots(spark: SparkSession, location: str) -> DataFrame:
+    """The purchases that no sale has used up yet."""
+    return lots.open_lots(lots.lot_ledger(read_source_table(spark, location, "trades")))

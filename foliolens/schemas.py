@@ -91,6 +91,15 @@ SOURCES: dict[str, StructType] = {
         ("report_id", LongType()), ("received_at", TimestampType()), ("file_path", StringType()),
         ("body", StringType()),
     ),
+    "query_history": _s(
+        ("query_id", StringType()), ("started_at", TimestampType()), ("execution_status", StringType()),
+        ("warehouse_size", StringType()), ("elapsed_ms", LongType()), ("compilation_ms", LongType()),
+        ("bytes_scanned", LongType()), ("rows_produced", LongType()), ("credits_used", DoubleType()),
+    ),
+    "order_routes": _s(
+        ("route_id", LongType()), ("desk_latitude", DoubleType()), ("desk_longitude", DoubleType()),
+        ("venue_latitude", DoubleType()), ("venue_longitude", DoubleType()),
+    ),
     "pages": _s(("page_id", LongType()), ("url", StringType()), ("html", StringType())),
 }
 

@@ -13,6 +13,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "foliolens" / "operators" / "
 TABLES = (
     "securities", "brokers", "market_prices", "benchmarks", "benchmark_returns", "portfolios", "portfolio_benchmarks",
     "valuations", "positions_daily", "trades", "cashflows", "model_runs", "run_reports", "pages",
+    "order_routes", "query_history",
 )
 
 
