@@ -9,13 +9,18 @@ recomputing it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliolens.operators import measured, report_chain
 from foliolens.operators import runs as rh
 from foliolens.operators import trades as tr
 from foliolens.plans import performance, positions, runs, trading
-from foliolens.sources.tables import export_json, publish_views, read_table, write_table
+from foliolens.sources import reports
+from foliolens.sources.artifacts import quarantined_documents
+from foliolens.sources.tables import export_json, publish_views, read_source_table, read_table, write_table
 
 
 def _path(target: str, name: str) -> str:
@@ -105,3 +110,66 @@ def run_compare_job(spark: SparkSession, location: str, target: str) -> dict:
     comparisons = _path(target, "comparisons_json")
     per_pair.write.mode("overwrite").partitionBy("candidate_run").json(comparisons)
     return {"regressions": regressions, "recommendations": recommendations, "comparisons": comparisons}
+
+
+def realized_gains_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Every sale's realized gain, and the lots that are still open with their cost."""
+    gains = write_table(trading.realized_gains(spark, location), _path(target, "realized_gains"))
+    left = write_table(trading.open_lots(spark, location), _path(target, "open_lots"))
+    return {"realized_gains": gains, "open_lots": left}
+
+
+def position_reconciliation_job(spark: SparkSession, location: str, target: str) -> dict:
+    """The reconciliation of positions with trades, and the trades that no snapshot interval covers."""
+    table = write_table(positions.position_reconciliation(spark, location), _path(target, "position_reconciliation"))
+    uncovered = write_table(positions.uncovered_trades(spark, location), _path(target, "uncovered_trades"))
+    return {"position_reconciliation": table, "uncovered_trades": uncovered}
+
+
+def _json_per_key(rows: DataFrame, keys: Sequence[str], order: str, target: str) -> str:
+    """One JSON document per value of the first key, holding ``keys`` and the key's rows; these are few per key."""
+    values = F.struct(order, *[c for c in rows.columns if c not in (*keys, order)])
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(values)).alias("models"))
+    grouped.write.mode("overwrite").partitionBy(keys[0]).json(target)
+    return target
+
+
+def measure_runs_job(spark: SparkSession, location: str, target: str) -> dict:
+    """The run table measured from the runs' documents, the unreadable documents, and one JSON report per run."""
+    received = read_source_table(spark, location, "run_artifacts")
+    quarantine = write_table(quarantined_documents(received), _path(target, "document_quarantine"))
+    table = write_table(runs.measure_runs(spark, location), _path(target, "measured_runs"))
+    reports = _json_per_key(read_table(spark, table), ["run_id"], "unique_id", _path(target, "measured_runs_json"))
+    return {"quarantine": quarantine, "measured_runs": table, "reports": reports}
+
+
+def profile_runs_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Every model's profile, the views worth materializing with their saving, the runs' profiles and one JSON profile per run."""
+    models = write_table(measured.profile_models(runs.measured_models(spark, location)), _path(target, "model_profiles"))
+    profiled = read_table(spark, models)
+    candidates = profiled.filter("is_candidate").select(
+        "run_id", "unique_id", "model_name", "execution_time_seconds", "fan_out", "view_cost_seconds", "saving_seconds"
+    )
+    saved = write_table(candidates, _path(target, "materialization_candidates"))
+    table = write_table(measured.profile_runs(profiled), _path(target, "run_profiles"))
+    profiles = _path(target, "run_profiles_json")
+    read_table(spark, table).write.mode("overwrite").partitionBy("run_id").json(profiles)
+    return {"model_profiles": models, "materialization_candidates": saved, "run_profiles": table, "profiles": profiles}
+
+
+def report_compare_job(spark: SparkSession, reports_path: str, target: str) -> dict:
+    """Report files compared with the one before them: one row and one JSON document per pair, and a quarantine.
+
+    ``reports_path`` is a folder of JSON files, each named by its report id.
+    """
+    received = reports.read_report_files(spark, reports_path)
+    quarantine = write_table(reports.report_quarantine(received), _path(target, "report_quarantine"))
+    judged = reports.judge_reports(received)
+    pairs = report_chain.report_pairs(judged)
+    compared = write_table(report_chain.compared_models(pairs, reports.judge_models(judged)), _path(target, "compared_models"))
+    models = read_table(spark, compared)
+    table = write_table(report_chain.compare_reports(pairs, models), _path(target, "report_comparison"))
+    per_pair = models.groupBy("candidate_report").agg(F.sort_array(F.collect_list(F.struct("model_name", "baseline", "candidate"))).alias("models"))
+    comparisons = _path(target, "report_comparison_json")
+    read_table(spark, table).join(per_pair, "candidate_report", "left").write.mode("overwrite").partitionBy("candidate_report").json(comparisons)
+    return {"quarantine": quarantine, "compared_models": compared, "report_comparison": table, "comparisons": comparisons}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from functools import cache
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC dates, ANSI arithmetic, adaptive execution
@@ -42,3 +45,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
             spark.sparkContext.setCheckpointDir(value)
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+@cache
+def _local_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix="foliolens-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which the driver and all executors can reach.
+
+    A session on this machine alone may leave it unset and gets one new
+    temporary folder; a cluster session must name one.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    master = spark.sparkContext.master
+    if master.startswith("local-cluster") or not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder(spark.sparkContext.applicationId)
