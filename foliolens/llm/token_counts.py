@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from foliolens.llm.tables import save, unpack
-from foliolens.llm.word_codes import blocks, split_words
+from foliolens.llm.word_codes import Words, blocks, split_words
 
 #: The vocabulary file in the folder that ``TOKENIZER_DIR`` names.
 MODEL = "word_bpe_49k.json"
 
-#: So many words, those in most documents, are sent to every task. With keys of up to ``KEY_BYTES`` they take a few MB.
+#: So many words, those in most documents, are known to every task. With keys of up to ``KEY_BYTES`` they take a few MB.
 COMMON = 100_000
 KEY_BYTES = 64
 
@@ -32,19 +35,41 @@ def load_definition(path: str | None = None) -> str:
     return text
 
 
-def _frequencies(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct words, with how often it has them."""
-    words = split_words(texts)
-    width = max(len(words.distinct), 1)
-    pairs, times = np.unique(words.texts() * width + words.codes, return_counts=True)
-    ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * width)
-    rows = pa.StructArray.from_arrays([words.distinct.take(pa.array(pairs % width)), pa.array(times.astype(np.int32))], ["word", "times"])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+def _keys(words: pa.Array) -> pa.Array:
+    """The words, with the SHA-256 digest in place of each that is longer than ``KEY_BYTES``."""
+    long = pc.greater(pc.binary_length(words), KEY_BYTES)
+    digests = [hashlib.sha256(w.encode()).hexdigest() for w in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array(digests, pa.string()))
+
 
+def _pairs(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, distinct word's number and times, for each text's distinct words among those ``chosen``."""
+    width, at = max(len(words.distinct), 1), chosen[words.codes]
+    pairs, times = np.unique(words.texts()[at] * width + words.codes[at], return_counts=True)
+    return pairs // width, pairs % width, times
 
-def _key(word: Column) -> Column:
-    """A word, or the digest of one that is longer than ``KEY_BYTES``."""
-    return F.when(F.octet_length(word) <= KEY_BYTES, word).otherwise(F.sha2(word, 256))
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block of texts, with how many of its texts have them."""
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            words = split_words(block)
+            n = len(words.distinct)
+            _, word, _ = _pairs(words, np.ones(n, bool))
+            yield pa.RecordBatch.from_arrays([words.distinct, pa.array(np.bincount(word, minlength=n))], ["word", "documents"])
+
+
+def _look_up(texts: pa.Array, common: pa.Table) -> pa.StructArray:
+    """Each text's tokens in ``common`` words, and how often it has each other word."""
+    words = split_words(texts)
+    keys = _keys(words.distinct)
+    found = pc.index_in(keys, common["key"].combine_chunks())
+    tokens = pc.fill_null(common["tokens"].combine_chunks().take(found), 0).to_numpy(zero_copy_only=False)
+    known = np.bincount(words.texts(), tokens[words.codes], len(texts)).astype(np.int64)
+    of, word, times = _pairs(words, found.is_null().to_numpy(zero_copy_only=False))
+    rest = pa.StructArray.from_arrays([keys.take(pa.array(word)), pa.array(times)], ["key", "times"])
+    ends = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32())
+    return pa.StructArray.from_arrays([pa.array(known), pa.ListArray.from_arrays(ends, rest)], ["known", "rest"])
 
 
 def count_tokens(docs: DataFrame, definition: str, columns: list[str] | None = None) -> DataFrame:
@@ -52,30 +77,30 @@ def count_tokens(docs: DataFrame, definition: str, columns: list[str] | None = N
 
     ``definition`` describes a tokenizer that drops white space, so that no token spans
     two words. Each distinct word of all texts is encoded once; a document's count is
-    the sum over its words. The counts of the ``COMMON`` words in most documents are sent
-    to all tasks, the others are joined by word, so that no task gets a word that many
-    documents share. NULL and empty texts have 0 tokens. Special tokens count as
+    the sum over how often it has each word. The ``COMMON`` words in most documents are
+    looked up where the texts are read, the others are joined by word, so that no task gets
+    a word that many documents share. NULL and empty texts have 0 tokens. Special tokens count as
     one where a text spells them. Repeated rows are counted alike; a column
     of the same name is replaced.
     """
 
-    @F.arrow_udf("array<struct<word: string, times: int>>")
-    def frequencies(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_frequencies(block) for block in blocks(texts)])
-
     @F.arrow_udf("int")
-    def encode(words: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition)
-        return pa.array([len(tokenizer.encode(w, add_special_tokens=False)) for w in words.to_pylist()], pa.int32())
-
-    rows = save(docs.select(F.struct(*(columns or docs.columns)).alias("row"), F.monotonically_increasing_id().alias("id"), frequencies("text").alias("words")))
-    found = rows.select("id", F.inline("words"))
-    distinct = found.groupBy("word").agg(F.count("*").alias("documents"))
-    tokens = save(distinct.select(_key(F.col("word")).alias("key"), "documents", encode("word").alias("tokens")))
-
-    common = tokens.orderBy(F.desc("documents"), "key").limit(COMMON).select("key", "tokens")
-    looked_up = found.select("id", "times", _key(F.col("word")).alias("key")).join(F.broadcast(common), "key", "left")
-    rare = looked_up.where("tokens IS NULL").drop("tokens").join(tokens.select("key", "tokens"), "key")
-    parts = looked_up.where("tokens IS NOT NULL").unionByName(rare)
-    sums = parts.groupBy("id").agg(F.sum(F.col("times") * F.col("tokens").cast("long")).alias("n_tokens"))
-    return unpack(rows.select("id", "row").join(sums, "id", "left"), n_tokens=F.coalesce("n_tokens", F.lit(0)).cast("long"))
+        for words in batches:
+            yield pa.array([len(tokenizer.encode(w, add_special_tokens=False)) for w in words.to_pylist()], pa.int32())
+
+    distinct = docs.select("text").mapInArrow(_distinct_words, "word string, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
+    key = F.when(F.octet_length("word") <= KEY_BYTES, F.col("word")).otherwise(F.sha2("word", 256))
+    tokens = save(distinct.select(key.alias("key"), "documents", encode("word").alias("tokens")))
+    common = tokens.orderBy(F.desc("documents"), "key").limit(COMMON).select("key", "tokens").toArrow()
+
+    @F.arrow_udf("known long, rest array<struct<key: string, times: long>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_look_up(block, common) for block in blocks(texts)])
+
+    rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), F.monotonically_increasing_id().alias("id"), look_up("text").alias("found"))
+    rows = save(rows.select("row", "id", "found.*"))
+    rare = rows.select("id", F.inline("rest")).join(tokens.select("key", "tokens"), "key")
+    sums = rare.groupBy("id").agg(F.sum(F.col("times") * F.col("tokens")).alias("others"))
+    return unpack(rows.select("id", "row", "known").join(sums, "id", "left"), n_tokens=F.col("known") + F.coalesce("others", F.lit(0)))
