@@ -39,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     heavy = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     sources = sources.withColumn("share", left / heavy)
     full = F.col("share") * F.col("weight") >= F.col("limit")
-    level = F.min(F.when(~full, F.struct(F.col("limit") / F.col("weight"), "source", "share"))).over(everything)["share"]
+    # The first source that stays below its limit sets the share of all that do.
+    level = F.min(F.when(~full, F.struct(F.col("limit") / F.col("weight"), F.col("source").isNull(), "source", "share"))).over(everything)["share"]
     return sources.select("source", "source_size", F.when(full, F.col("limit")).otherwise(F.col("weight") * level).alias("target"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,28 +14,26 @@ from foliolens.llm.text import BLANKS, let, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Each rule's measure, with what it votes from which value on: against a document, or for it.
-#: A rule abstains where its measure reaches neither value or is NULL.
-AGAINST = {
-    "symbols_per_word": 0.3,
-    "capital_share": 0.5,
-    "repeated_line_share": 0.5,
-    "repeated_word_share": 0.3,
-    "characters_per_word": 12.0,
-    "sentence_ends_per_word": 0.5,
-    "odd_word_share": 0.5,
+#: Each rule's measure, with the value up to which it votes for a document and that from which it votes against.
+#: Between them, and where the measure is NULL, it abstains. The bounds are those commonly used to filter web texts.
+RULES = {
+    "symbols_per_word": (0.02, 0.1),
+    "capital_share": (0.1, 0.4),
+    "repeated_line_share": (0.1, 0.3),
+    "repeated_word_share": (0.1, 0.3),
+    "characters_per_word": (8.0, 10.0),
+    "sentence_ends_per_word": (0.2, 0.5),
+    "odd_word_share": (0.05, 0.2),
 }
-FOR = {"plain_word_share": 0.8}
-RULES = [*AGAINST, *FOR]
 
 #: A word of letters alone, with at most one punctuation mark behind it.
 PLAIN_WORD = r"(?<![^ \t-\r])[\p{L}'-]+[,.;:!?]?(?![^ \t-\r])"
 
-#: The accuracy that each rule is taken to have before any vote is counted, with the weight of this many votes.
-START, START_VOTES = 0.8, 10
-
-#: No rule is taken to be right less often, or the rules could agree on the opposite of what they mean.
-LEAST_ACCURACY = 0.6
+#: What is taken for true before any vote is counted, with the weight of ``START_VOTES`` votes: a rule that votes on a
+#: good document votes for it this often, one that votes on a bad document votes against it this often (a document is mostly
+#: bad in one respect, which the other rules do not see), and this share of the documents is good.
+START = {"right_on_good": 0.9, "right_on_bad": 0.5, "good_share": 0.5}
+START_VOTES = 10
 
 
 def _repeated_words(found: Column) -> Column:
@@ -75,7 +75,6 @@ def measure(text: Column) -> Column:
 def _votes(m: Column) -> Column:
     """The rules' votes on the measures ``m``, in the order of ``RULES``: 1 for the document, -1 against it, 0 for none."""
     w, lines = m["words"], m["lines"]
-    plain = F.try_divide(m["n_plain_words"], w["n_words"])
     measures = {
         "symbols_per_word": F.try_divide(m["n_symbols"], w["n_words"]),
         "capital_share": F.try_divide(m["n_capitals"], w["word_chars"]),
@@ -83,52 +82,68 @@ def _votes(m: Column) -> Column:
         "repeated_word_share": F.try_divide(w["n_repeat_words"], w["n_words"]),
         "characters_per_word": F.try_divide(w["word_chars"], w["n_words"]),
         "sentence_ends_per_word": F.try_divide(m["n_ends"], w["n_words"]),
-        "odd_word_share": 1 - plain,
-        "plain_word_share": plain,
+        "odd_word_share": 1 - F.try_divide(m["n_plain_words"], w["n_words"]),
     }
-    against = [F.when(measures[k] >= v, -1).otherwise(0) for k, v in AGAINST.items()]
-    return F.array(*against, *[F.when(measures[k] >= v, 1).otherwise(0) for k, v in FOR.items()])
+    return F.array(*[F.when(measures[k] >= against, -1).when(measures[k] <= in_favour, 1).otherwise(0) for k, (in_favour, against) in RULES.items()])
+
 
+def _quality(votes: Column, model: Column) -> Column:
+    """The probability that a document is good, by Bayes' rule from votes that count as independent."""
 
-def _quality(votes: Column, accuracies: Column) -> Column:
-    """The probability that a document is good, by Bayes' rule from votes that count as independent; 0.5 without any."""
-    log_odds = F.zip_with(votes, accuracies, lambda vote, right: vote * F.ln(right / (1 - right)))
-    return 1 / (1 + F.exp(-F.aggregate(log_odds, F.lit(0.0), lambda x, y: x + y)))
+    def evidence(vote: Column, right: Column) -> Column:
+        good, bad = right["right_on_good"], right["right_on_bad"]
+        return F.when(vote == 1, F.ln(good / (1 - bad))).when(vote == -1, F.ln((1 - good) / bad)).otherwise(0.0)
 
+    before = F.ln(model["good_share"] / (1 - model["good_share"]))
+    return 1 / (1 + F.exp(-F.aggregate(F.zip_with(votes, model["rules"], evidence), before, lambda x, y: x + y)))
 
-def estimate_accuracies(votes: DataFrame, rounds: int = 30) -> list[float]:
-    """How often each rule is right when it votes, from the column ``votes`` alone.
+
+def estimate_accuracies(votes: DataFrame, n_rules: int = len(RULES), rounds: int = 50) -> Column:
+    """How far to trust each rule, and the share of good documents, from the column ``votes`` alone.
 
     Expectation-maximisation needs no labels: each round computes how likely the
-    documents are good under the last accuracies, and then how often each rule
-    voted with that. It runs over the counts of equal votes, of which there are
-    at most three to the number of rules, whatever the number of documents.
+    documents are good under the last estimate, and then how often each rule was right
+    about the good and about the bad ones among those it voted on. It runs over the counts of equal
+    votes, of which there are at most three to the number of rules, whatever
+    the number of documents. The result is a constant of ``rules``, each with
+    ``right_on_good`` and ``right_on_bad``, and ``good_share``.
     """
     counts = votes.groupBy("votes").count().agg(F.collect_list(F.struct("votes", "count")).alias("counts"))
-    rules = F.sequence(F.lit(0), F.lit(len(RULES) - 1))
 
-    def improve(accuracies: Column) -> Column:
-        likely = F.transform("counts", lambda c: F.struct(c["votes"].alias("votes"), c["count"].alias("n"), _quality(c["votes"], accuracies).alias("good")))
+    def improve(model: Column) -> Column:
+        likely = F.transform("counts", lambda c: F.struct(c["votes"].alias("votes"), c["count"].alias("n"), _quality(c["votes"], model).alias("good")))
+
+        def total(found: Column, name: str | None, number: Callable[[Column], Column]) -> Column:
+            """The sum of ``number`` over the counts, or the starting value ``name`` and so many more, as a share of all."""
+            return F.aggregate(found, F.lit(float(START_VOTES * (START[name] if name else 1))), lambda x, c: x + c["n"] * number(c))
+
+        def rule(found: Column, i: Column) -> Column:
+            def when(c: Column, value: Column, *accepted: int) -> Column:
+                return F.when(F.get(c["votes"], i).isin(*accepted), value).otherwise(0.0)
 
-        def accuracy(found: Column, rule: Column) -> Column:
-            def vote(c: Column) -> Column:
-                return F.get(c["votes"], rule)
+            good = total(found, "right_on_good", lambda c: when(c, c["good"], 1)) / total(found, None, lambda c: when(c, c["good"], 1, -1))
+            bad = total(found, "right_on_bad", lambda c: when(c, 1 - c["good"], -1)) / total(found, None, lambda c: when(c, 1 - c["good"], 1, -1))
+            # An objection never speaks for a document.
+            return F.struct(good.alias("right_on_good"), F.greatest(bad, 1 - good).alias("right_on_bad"))
 
-            right = F.aggregate(found, F.lit(float(START * START_VOTES)), lambda x, c: x + c["n"] * F.when(vote(c) == 1, c["good"]).when(vote(c) == -1, 1 - c["good"]).otherwise(0.0))
-            votes_cast = F.aggregate(found, F.lit(float(START_VOTES)), lambda x, c: x + c["n"] * F.abs(vote(c)))
-            return F.greatest(right / votes_cast, F.lit(LEAST_ACCURACY))
+        def estimate(found: Column) -> Column:
+            share = total(found, "good_share", lambda c: c["good"]) / total(found, None, lambda c: F.lit(1.0))
+            return F.struct(F.transform(F.sequence(F.lit(0), F.lit(n_rules - 1)), lambda i: rule(found, i)).alias("rules"), share.alias("good_share"))
 
-        return let(likely, lambda found: F.transform(rules, lambda rule: accuracy(found, rule)))
+        return let(likely, estimate)
 
-    start = F.array_repeat(F.lit(START), len(RULES))
-    return counts.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, lambda x, _: improve(x))).first()[0]
+    one = F.struct(*[F.lit(START[x]).alias(x) for x in ("right_on_good", "right_on_bad")])
+    start = F.struct(F.array_repeat(one, n_rules).alias("rules"), F.lit(START["good_share"]).alias("good_share"))
+    found = counts.select(F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, lambda x, _: improve(x)).alias("model")).first()["model"]
+    rules = [F.struct(*[F.lit(r[x]).alias(x) for x in ("right_on_good", "right_on_bad")]) for r in found["rules"]]
+    return F.struct(F.array(*rules).alias("rules"), F.lit(found["good_share"]).alias("good_share"))
 
 
-def _verdict(m: Column, accuracies: list[float]) -> tuple[Column, Column]:
+def _verdict(m: Column, model: Column) -> tuple[Column, Column]:
     """Whether a text with the measures ``m`` fails the base check, and the probability that it is good."""
     n_words, repeated = m["words"]["n_words"], m["words"]["n_repeat_words"]
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-    return failed, _quality(_votes(m), F.array(*[F.lit(x) for x in accuracies]))
+    return failed, _quality(_votes(m), model)
 
 
 def judge(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -163,10 +178,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     that no copy of them has to be written in between.
     """
     measures = save(docs.select(measure(F.col("text")).alias("m")))
-    accuracies = estimate_accuracies(measures.select(_votes(F.col("m")).alias("votes")))
+    model = estimate_accuracies(measures.select(_votes(F.col("m")).alias("votes")))
 
     def good(m: Column) -> Column:
-        failed, quality = _verdict(m, accuracies)
+        failed, quality = _verdict(m, model)
         return ~failed & (quality >= 0.5)
 
     return docs.where(let(measure(F.col("text")), good))
