@@ -11,36 +11,47 @@ from pyspark.sql import functions as F
 def previous_in_series(
     df: DataFrame,
     keys: Sequence[str],
-    date: str,
+    steps: Sequence[str],
     tiebreak: Sequence[str],
     value: str,
     alias: str,
 ) -> DataFrame:
-    """Add the previous row's ``value`` within ``keys``, ordered by date then ``tiebreak``.
+    """Add the previous row's ``value`` within ``keys``, ordered by ``steps`` then ``tiebreak``.
 
-    Equivalent to ``lag(value)`` over ``partitionBy(keys).orderBy(date,
+    Equivalent to ``lag(value)`` over ``partitionBy(keys).orderBy(*steps,
     *tiebreak)``, but the rows of one series are never gathered in one task:
-    rows are ordered within (keys, date), and the first row of each day
-    takes the last value of the series' previous day from a small
-    per-day table (one row per series and date). A series that holds a third
-    of all rows is thus spread over its dates.
+    rows are ordered within (keys, steps), and the first row of each step
+    takes the last value of the series' previous step from a small table
+    with one row per series and step. A series that holds a third of all
+    rows is thus spread over its steps, such as its dates.
     """
-    day = Window.partitionBy(*keys, date).orderBy(*tiebreak)
+    within_step = Window.partitionBy(*keys, *steps).orderBy(*tiebreak)
     order_key = F.struct(*[F.col(c) for c in tiebreak])
-    last_of_day = df.groupBy(*keys, date).agg(F.max_by(F.col(value), order_key).alias("_day_last"))
-    prev_day = last_of_day.select(
-        *keys, date, F.lag("_day_last").over(Window.partitionBy(*keys).orderBy(date)).alias("_prev_day_last")
+    last_of_step = df.groupBy(*keys, *steps).agg(F.max_by(F.col(value), order_key).alias("_step_last"))
+    carried = last_of_step.select(
+        *keys, *steps, F.lag("_step_last").over(Window.partitionBy(*keys).orderBy(*steps)).alias("_carried")
     )
     within = df.select(
         "*",
-        F.lag(value).over(day).alias("_prev_in_day"),
-        (F.row_number().over(day) == 1).alias("_first_of_day"),
+        F.lag(value).over(within_step).alias("_prev_in_step"),
+        (F.row_number().over(within_step) == 1).alias("_first_of_step"),
     )
-    joined = within.join(prev_day, [*keys, date], "left")
-    prev = F.when(F.col("_first_of_day"), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    joined = within.join(carried, [*keys, *steps], "left")
+    prev = F.when(F.col("_first_of_step"), F.col("_carried")).otherwise(F.col("_prev_in_step"))
     return joined.select(*df.columns, prev.alias(alias))
 
 
+def with_text_ranges(df: DataFrame, column: str, alias: str, ranges: int = 16) -> DataFrame:
+    """Add an order-preserving range number of a text column, as :func:`with_value_buckets` does for numbers.
+
+    Ranges are told by the first seven bytes. Texts that agree in these
+    share a range.
+    """
+    first_bytes = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
+    numbered = df.withColumn("_text", F.coalesce(F.conv(first_bytes, 16, 10).cast("bigint"), F.lit(-1)))
+    return with_value_buckets(numbered, [], "_text", ranges).withColumnRenamed("_bucket", alias).drop("_text")
+
+
 def _orderable_number(c: Column, kind: str) -> Column:
     """A double that never decreases as ``c`` grows, for bucketing by value."""
     if kind == "date":

@@ -14,6 +14,8 @@ partial, and the first row's zero return counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,8 +84,11 @@ def portfolio_performance(returns: DataFrame) -> DataFrame:
     )
 
 
-def rolling_volatility(returns: DataFrame) -> DataFrame:
-    """Population volatility over 30, 90 and 200 rows and mean return over 30 and 90."""
+def rolling_volatility(returns: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Population volatility over 30, 90 and 200 rows and mean return over 30 and 90.
+
+    ``carry`` names further columns of ``returns`` to keep.
+    """
     r = F.col("daily_return")
     stats = {
         "volatility_30d": F.stddev_pop(r).over(trailing(by_portfolio(), 30)),
@@ -92,13 +97,14 @@ def rolling_volatility(returns: DataFrame) -> DataFrame:
         "avg_return_30d": F.avg(r).over(trailing(by_portfolio(), 30)),
         "avg_return_90d": F.avg(r).over(trailing(by_portfolio(), 90)),
     }
-    raw = returns.select("portfolio_id", "valuation_date", "daily_return", *[v.alias(k) for k, v in stats.items()])
+    raw = returns.select("portfolio_id", "valuation_date", "daily_return", *[v.alias(k) for k, v in stats.items()], *carry)
     return raw.select(
         "portfolio_id",
         "valuation_date",
         "daily_return",
         *[rounded(k, 8).alias(k) for k in stats],
         *[percent(k).alias(f"{k}_pct") for k in stats],
+        *carry,
     )
 
 
@@ -230,12 +236,13 @@ def daily_portfolio_metrics(returns: DataFrame) -> DataFrame:
     )
 
 
-def calendar_performance(returns: DataFrame) -> DataFrame:
+def calendar_performance(returns: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Month-, quarter- and year-to-date summed returns, with ISO week and weekday.
 
     The period windows are partitioned by portfolio and period, which the
     portfolio partitioning already satisfies, so they add sorts but no
-    shuffle. weekday is 0 for Sunday to 6 for Saturday.
+    shuffle. weekday is 0 for Sunday to 6 for Saturday. ``carry`` names
+    further columns of ``returns`` to keep.
     """
     r = F.col("daily_return")
     d = F.col("valuation_date")
@@ -252,6 +259,7 @@ def calendar_performance(returns: DataFrame) -> DataFrame:
             F.sum(r).over(running(Window.partitionBy("portfolio_id", start).orderBy("valuation_date"))).alias(name)
             for name, start in periods.items()
         ],
+        *carry,
     )
     return base.select(
         "portfolio_id",
@@ -262,14 +270,16 @@ def calendar_performance(returns: DataFrame) -> DataFrame:
         F.weekofyear(d).alias("iso_week"),
         (F.dayofweek(d) - 1).alias("weekday"),
         F.date_format(d, "EEEE").alias("weekday_name"),
+        *carry,
     )
 
 
-def calendar_report(calendar: DataFrame) -> DataFrame:
-    """The calendar report: period-to-date percents with week and weekday."""
-    return calendar.select(
-        "portfolio_id", "valuation_date", "daily_return", "mtd_return_pct", "qtd_return_pct", "ytd_return_pct",
-        "iso_week", "weekday", "weekday_name",
+def calendar_report(returns: DataFrame) -> DataFrame:
+    """The calendar report: NAV, the day's return and period-to-date returns in percent, with calendar parts."""
+    return calendar_performance(returns, carry=["nav_usd", "year", "month", "quarter"]).select(
+        "portfolio_id", "valuation_date", "year", "month", "quarter", "iso_week", "weekday_name", "nav_usd",
+        percent("daily_return").alias("daily_return_pct"),
+        "mtd_return_pct", "qtd_return_pct", "ytd_return_pct",
     )
 
 
@@ -341,13 +351,16 @@ def primary_benchmarks(mapping: DataFrame) -> DataFrame:
     )
 
 
-def relative_performance(returns: DataFrame, mapping: DataFrame, benchmark_returns: DataFrame) -> DataFrame:
+def relative_performance(
+    returns: DataFrame, mapping: DataFrame, benchmark_returns: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Daily excess return over the primary benchmark and its 90-row mean.
 
     Every portfolio-date row stays; without a primary benchmark or a
     benchmark return that day the excess is NULL, and the mean skips NULLs.
     The mapping is filtered to one row per portfolio before the join, so
-    the join cannot multiply rows.
+    the join cannot multiply rows. ``carry`` names further columns of
+    ``returns`` to keep.
     """
     primary = primary_benchmarks(mapping)
     bench = benchmark_returns.select(
@@ -355,7 +368,7 @@ def relative_performance(returns: DataFrame, mapping: DataFrame, benchmark_retur
         F.col("return_date").alias("valuation_date"),
         F.col("daily_return").cast("double").alias("benchmark_return"),
     )
-    joined = returns.select("portfolio_id", "valuation_date", "daily_return").join(
+    joined = returns.select("portfolio_id", "valuation_date", "daily_return", *carry).join(
         primary, "portfolio_id", "left"
     ).join(bench, ["benchmark_id", "valuation_date"], "left")
     excess = F.col("daily_return") - F.col("benchmark_return")
@@ -367,6 +380,7 @@ def relative_performance(returns: DataFrame, mapping: DataFrame, benchmark_retur
         "benchmark_return",
         excess.alias("excess_return"),
         F.avg(excess).over(trailing(by_portfolio(), 90)).alias("avg_excess_return_90d"),
+        *carry,
     )
 
 
@@ -401,11 +415,15 @@ def portfolio_vs_benchmark(returns: DataFrame, mapping: DataFrame, benchmark_ret
     )
 
 
-def portfolio_analytics_report(performance: DataFrame, relative: DataFrame) -> DataFrame:
-    """Performance rows with excess return over the primary benchmark and a direction label."""
-    rel = relative.select("portfolio_id", "valuation_date", "excess_return", "avg_excess_return_90d")
+def portfolio_analytics_report(performance: DataFrame, mapping: DataFrame, benchmark_returns: DataFrame) -> DataFrame:
+    """Performance rows with excess return over the primary benchmark and a direction label.
+
+    The benchmark is joined to the performance rows themselves, so the
+    valuations are processed once.
+    """
     r = F.col("daily_return")
-    return performance.join(rel, ["portfolio_id", "valuation_date"], "left").select(
+    carry = ["nav_usd", "volatility_90d", "sharpe_ratio"]
+    return relative_performance(performance, mapping, benchmark_returns, carry).select(
         "portfolio_id",
         "valuation_date",
         "nav_usd",
@@ -418,10 +436,11 @@ def portfolio_analytics_report(performance: DataFrame, relative: DataFrame) -> D
     )
 
 
-def volatility_report(volatility: DataFrame) -> DataFrame:
-    """The volatility report: rolling volatility and mean return as percents."""
-    return volatility.select(
-        "portfolio_id", "valuation_date", "daily_return", "volatility_30d_pct", "volatility_90d_pct",
+def volatility_report(returns: DataFrame) -> DataFrame:
+    """The volatility report: NAV and the day's return with rolling volatility and mean return in percent."""
+    return rolling_volatility(returns, carry=["nav_usd"]).select(
+        "portfolio_id", "valuation_date", "nav_usd", percent("daily_return").alias("daily_return_pct"),
+        "volatility_30d", "volatility_90d", "volatility_200d", "volatility_30d_pct", "volatility_90d_pct",
         "volatility_200d_pct", "avg_return_30d_pct", "avg_return_90d_pct",
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolens.functions.columns import label, percent, ratio, rounded, running, series, trailing, whole
-from foliolens.functions.series import previous_in_series, rank_counts
+from foliolens.functions.series import previous_in_series, rank_counts, with_text_ranges
 
 
 def by_portfolio_day():
@@ -58,13 +58,18 @@ def position_returns(enriched: DataFrame, series_keys: Sequence[str] = ("securit
 
     By default a series is one security across all portfolios, ordered by
     date, portfolio and position id, so ``prev_value`` may belong to another
-    portfolio. Pass ``("portfolio_id", "security_id")`` to follow each
+    portfolio. As one security may be held by a large share of all
+    portfolios, its day is split into ranges of portfolios. Pass ``("portfolio_id", "security_id")`` to follow each
     holding instead. return = pnl / prev_value when prev_value > 0, NULL
     if the value itself is then NULL, and 0 otherwise.
     """
     keys = list(series_keys)
     tiebreak = [c for c in ("portfolio_id", "position_id") if c not in keys]
-    with_prev = previous_in_series(enriched, keys, "position_date", tiebreak, "market_value_usd", "prev_value")
+    if "portfolio_id" in keys:
+        with_prev = previous_in_series(enriched, keys, ["position_date"], tiebreak, "market_value_usd", "prev_value")
+    else:
+        ranged = with_text_ranges(enriched, "portfolio_id", "_range")
+        with_prev = previous_in_series(ranged, keys, ["position_date", "_range"], tiebreak, "market_value_usd", "prev_value").drop("_range")
     # Without a positive value before there is no return, whether or not the value itself is known.
     known = _with_returns(with_prev, "prev_value")
     return known.withColumn("daily_return", F.when(F.coalesce(F.col("prev_value") > 0, F.lit(False)), F.col("daily_return")).otherwise(F.lit(0.0)))
@@ -88,8 +93,11 @@ def position_snapshot(returns: DataFrame) -> DataFrame:
     )
 
 
-def position_attribution(returns: DataFrame) -> DataFrame:
-    """Weight of each position in its portfolio's value and its contribution to return."""
+def position_attribution(returns: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Weight of each position in its portfolio's value and its contribution to return.
+
+    ``carry`` names further columns of ``returns`` to keep.
+    """
     v = F.sum("market_value_usd").over(by_portfolio_day())
     w = ratio("market_value_usd", v)
     c = ratio("daily_pnl", v)
@@ -99,24 +107,32 @@ def position_attribution(returns: DataFrame) -> DataFrame:
         percent(w).alias("weight_pct"),
         rounded(c, 8).alias("contribution"),
         percent(c).alias("contribution_bps"),
+        *carry,
     )
 
 
-def position_attribution_report(attribution: DataFrame) -> DataFrame:
-    return attribution.select(
-        "position_id", "portfolio_id", "position_date", "security_id", "sector", "market_value_usd", "daily_pnl",
-        "weight_pct", "contribution_bps",
+def _with_portfolio_value(returns: DataFrame) -> DataFrame:
+    return returns.withColumn("portfolio_value", F.sum("market_value_usd").over(by_portfolio_day()))
+
+
+def position_attribution_report(returns: DataFrame) -> DataFrame:
+    """Each position with its security's attributes, its share of the portfolio's value and its contribution to the day."""
+    carry = ["ticker", "security_name", "asset_class", "portfolio_value", "daily_return"]
+    return position_attribution(_with_portfolio_value(returns), carry).select(
+        "position_id", "portfolio_id", "security_id", "position_date", "ticker", "security_name", "asset_class", "sector",
+        "market_value_usd", "portfolio_value", "weight_pct", "daily_pnl", percent("daily_return").alias("daily_return_pct"),
+        "contribution_bps",
     )
 
 
-def performance_attribution(returns: DataFrame) -> DataFrame:
+def performance_attribution(returns: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Shares of value and pnl, a driver label and the rank by absolute pnl.
 
     Driver: a gain with return above 0.5% STRONG_GAIN, above 0 POSITIVE,
     else GAIN_LOW_RETURN; a loss with return below −0.5% STRONG_LOSS, else
     LOSS; otherwise NEUTRAL. pnl_rank ranks abs(pnl) descending with NULLs
     last and shared ranks for ties; the running share breaks ties by
-    position id.
+    position id. ``carry`` names further columns of ``returns`` to keep.
     """
     pnl, r = F.col("daily_pnl"), F.col("daily_return")
     v = F.sum("market_value_usd").over(by_portfolio_day())
@@ -132,6 +148,7 @@ def performance_attribution(returns: DataFrame) -> DataFrame:
         ratio(pnl, v).alias("_ret_contrib"),
         F.rank().over(by_impact).cast("bigint").alias("pnl_rank"),
         ratio(cumulative, total_abs).alias("_cum_share"),
+        *carry,
     )
     return base.select(
         "position_id", "portfolio_id", "position_date", "security_id", "daily_pnl", "daily_return",
@@ -151,14 +168,17 @@ def performance_attribution(returns: DataFrame) -> DataFrame:
         ).alias("driver"),
         "pnl_rank",
         rounded("_cum_share", 8).alias("cumulative_pnl_share"),
+        *carry,
     )
 
 
-def performance_drivers_report(attribution: DataFrame) -> DataFrame:
-    return attribution.select(
-        "position_id", "portfolio_id", "position_date", "security_id", "daily_pnl", "daily_return",
-        "value_share", "pnl_share", "return_contribution_pct", "weighted_return", "driver", "pnl_rank",
-        "cumulative_pnl_share",
+def performance_drivers_report(returns: DataFrame) -> DataFrame:
+    """What drove each portfolio's day: every position with its security's attributes, share, contribution and rank."""
+    carry = ["ticker", "security_name", "sector", "asset_class", "market_value_usd"]
+    return performance_attribution(returns, carry).select(
+        "position_id", "portfolio_id", "ticker", "security_name", "sector", "asset_class", "position_date",
+        "market_value_usd", "daily_pnl", percent("daily_return").alias("daily_return_pct"), "value_share",
+        "return_contribution_pct", "weighted_return", "driver", "pnl_rank", "cumulative_pnl_share",
     )
 
 
@@ -258,10 +278,14 @@ def sector_attribution(returns: DataFrame) -> DataFrame:
     )
 
 
-def sector_report(attribution: DataFrame) -> DataFrame:
-    return attribution.select(
-        "portfolio_id", "position_date", "sector", "position_count", "sector_value", "sector_pnl",
-        "sector_weight_pct", "sector_return", "return_contribution", "pnl_contribution_pct",
+def sector_report(returns: DataFrame) -> DataFrame:
+    """Each portfolio's sectors per date: value, weight, pnl, return and contribution beside the portfolio's value."""
+    sectors = sector_attribution(returns)
+    return sectors.select(
+        "portfolio_id", "position_date", "sector", "position_count", "sector_value",
+        F.sum("sector_value").over(by_portfolio_day()).alias("portfolio_value"),
+        "sector_weight_pct", "sector_pnl", percent("sector_return").alias("sector_return_pct"),
+        "return_contribution", "pnl_contribution_pct",
     )
 
 

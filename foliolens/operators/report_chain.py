@@ -20,7 +20,7 @@ def report_pairs(judged: DataFrame) -> DataFrame:
     its place in the chain even if none of its models is valid.
     """
     usable = judged.filter("error IS NULL").select("pipeline", "report_id", "generated_at", F.to_date("generated_at").alias("_day"))
-    chained = previous_in_series(usable, ["pipeline"], "_day", ["generated_at", "report_id"], "report_id", "baseline_report")
+    chained = previous_in_series(usable, ["pipeline"], ["_day"], ["generated_at", "report_id"], "report_id", "baseline_report")
     return chained.filter("baseline_report IS NOT NULL").select("pipeline", "baseline_report", F.col("report_id").alias("candidate_report"))
 
 

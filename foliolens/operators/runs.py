@@ -237,7 +237,7 @@ def run_pairs(clean: DataFrame) -> DataFrame:
     """
     runs = clean.groupBy("pipeline", "run_id").agg(F.min("started_at").alias("run_started_at"))
     runs = runs.withColumn("_day", F.to_date("run_started_at"))
-    with_prev = previous_in_series(runs, ["pipeline"], "_day", ["run_started_at", "run_id"], "run_id", "baseline_run")
+    with_prev = previous_in_series(runs, ["pipeline"], ["_day"], ["run_started_at", "run_id"], "run_id", "baseline_run")
     return with_prev.filter(F.col("baseline_run").isNotNull()).select(
         "pipeline", "baseline_run", F.col("run_id").alias("candidate_run")
     )

@@ -51,10 +51,12 @@ def clean_cashflows(raw: DataFrame) -> DataFrame:
     """Drop zero and missing amounts; rebuild the id as portfolio-date-sequence.
 
     Surviving rows are numbered from 1 per portfolio and date in order of the
-    original id. The key is NULL when the portfolio is.
+    original id. The key is NULL when the portfolio is, so flows without one
+    need no common sequence and never meet in one task.
     """
     kept = raw.filter(F.col("amount") != 0)
-    seq = F.row_number().over(Window.partitionBy("portfolio_id", "cashflow_date").orderBy("cashflow_id"))
+    unowned = F.when(F.col("portfolio_id").isNull(), F.col("cashflow_id"))
+    seq = F.row_number().over(Window.partitionBy("portfolio_id", "cashflow_date", unowned).orderBy("cashflow_id"))
     return kept.select(
         F.col("cashflow_id").alias("source_cashflow_id"),
         F.concat(

@@ -79,10 +79,9 @@ def portfolio_vs_benchmark(spark: SparkSession, location: str) -> DataFrame:
 
 def portfolio_analytics_report(spark: SparkSession, location: str) -> DataFrame:
     returns = daily_returns(spark, location)
-    relative = pf.relative_performance(
-        returns, benchmark_mapping(spark, location), benchmark_series(spark, location)
+    return pf.portfolio_analytics_report(
+        pf.portfolio_performance(returns), benchmark_mapping(spark, location), benchmark_series(spark, location)
     )
-    return pf.portfolio_analytics_report(pf.portfolio_performance(returns), relative)
 
 
 def sector_covariance(spark: SparkSession, location: str) -> DataFrame:
@@ -96,11 +95,11 @@ def sector_covariance(spark: SparkSession, location: str) -> DataFrame:
 
 
 def volatility_report(spark: SparkSession, location: str) -> DataFrame:
-    return pf.volatility_report(pf.rolling_volatility(daily_returns(spark, location)))
+    return pf.volatility_report(daily_returns(spark, location))
 
 
 def calendar_report(spark: SparkSession, location: str) -> DataFrame:
-    return pf.calendar_report(pf.calendar_performance(daily_returns(spark, location)))
+    return pf.calendar_report(daily_returns(spark, location))
 
 
 def fund_performance(spark: SparkSession, location: str) -> DataFrame:

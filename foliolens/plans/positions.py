@@ -61,7 +61,7 @@ def sector_attribution(spark: SparkSession, location: str) -> DataFrame:
 
 def sector_report(spark: SparkSession, location: str) -> DataFrame:
     """Per portfolio, date and sector: value, pnl, weight, return and contribution."""
-    return ps.sector_report(ps.sector_attribution(position_returns(spark, location)))
+    return ps.sector_report(position_returns(spark, location))
 
 
 def sector_rotation(spark: SparkSession, location: str) -> DataFrame:
@@ -94,12 +94,12 @@ def top_performers(spark: SparkSession, location: str) -> DataFrame:
 
 def performance_drivers_report(spark: SparkSession, location: str) -> DataFrame:
     """Each position's shares of value and pnl, driver label and rank by absolute pnl."""
-    return ps.performance_drivers_report(ps.performance_attribution(position_returns(spark, location)))
+    return ps.performance_drivers_report(position_returns(spark, location))
 
 
 def position_attribution_report(spark: SparkSession, location: str) -> DataFrame:
     """Each position's weight in its portfolio and contribution to the day's return, in percent."""
-    return ps.position_attribution_report(ps.position_attribution(position_returns(spark, location)))
+    return ps.position_attribution_report(position_returns(spark, location))
 
 
 def position_returns_by_holding(spark: SparkSession, location: str) -> DataFrame:

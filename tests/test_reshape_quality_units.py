@@ -4,9 +4,11 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foliolens.functions.series import previous_in_series
+from foliolens.functions.series import previous_in_series, with_text_ranges
+from foliolens.operators.positions import position_returns
 from foliolens.operators import quality as dq
 from foliolens.operators import reshape as rs
 
@@ -82,7 +84,7 @@ def test_union_and_pivot_and_unpivot(spark):
 def test_previous_in_series_equals_lag(spark):
     rows = [(f"s{i % 3}", dt.date(2023, 1, 1 + (i * 7) % 5), f"p{i % 4}", i, float(i * 3 % 11)) for i in range(60)]
     df = spark.createDataFrame(rows, "k string, d date, p string, id bigint, v double")
-    fast = previous_in_series(df, ["k"], "d", ["p", "id"], "v", "prev")
+    fast = previous_in_series(df, ["k"], ["d"], ["p", "id"], "v", "prev")
     slow = df.withColumn("prev", F.lag("v").over(__import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("k").orderBy("d", "p", "id")))
     key = lambda r: r.id
     assert sorted(fast.collect(), key=key) == sorted(slow.collect(), key=key)
@@ -147,3 +149,19 @@ def test_row_count_checks_without_groups(spark):
     assert [tuple(r) for r in dq.check_fewer_rows(b, b).collect()] == [(1, 1, 1)]
     assert dq.check_fewer_rows(empty, b).count() == 0
     assert [tuple(r) for r in dq.check_equal_rowcount(empty, b).collect()] == [(0, 1, 1)]
+
+
+def test_one_security_on_one_day_is_split_into_ranges_of_portfolios(spark):
+    held = spark.range(4000).select(
+        F.lit("S").alias("security_id"), F.lit("2023-01-02").cast("date").alias("position_date"),
+        F.format_string("P1%06d", F.pmod(F.hash("id"), F.lit(900_000))).alias("portfolio_id"),
+        F.col("id").alias("position_id"), F.col("id").cast("decimal(18,2)").alias("market_value_usd"),
+        *[F.lit(None).cast("string").alias(c) for c in ("ticker", "security_name", "asset_class", "sector")],
+    )
+    sizes = [r["count"] for r in with_text_ranges(held, "portfolio_id", "range").groupBy("range").count().collect()]
+    assert len(sizes) == 16
+    assert max(sizes) < 2 * 4000 / 16
+    in_order = Window.partitionBy("security_id").orderBy("position_date", "portfolio_id", "position_id")
+    want = held.select("position_id", F.lag("market_value_usd").over(in_order))
+    got = position_returns(held).select("position_id", "prev_value")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.toDF("position_id", "prev_value").collect()))
