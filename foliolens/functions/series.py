@@ -41,17 +41,6 @@ def previous_in_series(
     return joined.select(*df.columns, prev.alias(alias))
 
 
-def with_text_ranges(df: DataFrame, column: str, alias: str, ranges: int = 16) -> DataFrame:
-    """Add an order-preserving range number of a text column, as :func:`with_value_buckets` does for numbers.
-
-    Ranges are told by the first seven bytes. Texts that agree in these
-    share a range.
-    """
-    first_bytes = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 7)), 14, "0")
-    numbered = df.withColumn("_text", F.coalesce(F.conv(first_bytes, 16, 10).cast("bigint"), F.lit(-1)))
-    return with_value_buckets(numbered, [], "_text", ranges).withColumnRenamed("_bucket", alias).drop("_text")
-
-
 def _orderable_number(c: Column, kind: str) -> Column:
     """A double that never decreases as ``c`` grows, for bucketing by value."""
     if kind == "date":

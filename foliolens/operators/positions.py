@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolens.functions.columns import label, percent, ratio, rounded, running, series, trailing, whole
-from foliolens.functions.series import previous_in_series, rank_counts, with_text_ranges
+from foliolens.functions.series import previous_in_series, rank_counts
 
 
 def by_portfolio_day():
@@ -32,6 +32,10 @@ def by_holding():
 
 HOLDING = ("portfolio_id", "security_id")
 
+# Portfolio ids that agree in so many characters form one range of a security's day: a thousand of those with
+# a letter and seven digits.
+RANGE_PREFIX = 5
+
 
 def enrich_positions(positions: DataFrame, securities: DataFrame) -> DataFrame:
     """Attach security attributes; positions in unknown securities keep NULL attributes.
@@ -59,7 +63,8 @@ def position_returns(enriched: DataFrame, series_keys: Sequence[str] = ("securit
     By default a series is one security across all portfolios, ordered by
     date, portfolio and position id, so ``prev_value`` may belong to another
     portfolio. As one security may be held by a large share of all
-    portfolios, its day is split into ranges of portfolios. Pass ``("portfolio_id", "security_id")`` to follow each
+    portfolios, its day is split into the ranges of portfolios whose ids
+    begin alike. Pass ``("portfolio_id", "security_id")`` to follow each
     holding instead. return = pnl / prev_value when prev_value > 0, NULL
     if the value itself is then NULL, and 0 otherwise.
     """
@@ -68,7 +73,7 @@ def position_returns(enriched: DataFrame, series_keys: Sequence[str] = ("securit
     if "portfolio_id" in keys:
         with_prev = previous_in_series(enriched, keys, ["position_date"], tiebreak, "market_value_usd", "prev_value")
     else:
-        ranged = with_text_ranges(enriched, "portfolio_id", "_range")
+        ranged = enriched.withColumn("_range", F.substring("portfolio_id", 1, RANGE_PREFIX))
         with_prev = previous_in_series(ranged, keys, ["position_date", "_range"], tiebreak, "market_value_usd", "prev_value").drop("_range")
     # Without a positive value before there is no return, whether or not the value itself is known.
     known = _with_returns(with_prev, "prev_value")

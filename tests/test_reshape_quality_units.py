@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foliolens.functions.series import previous_in_series, with_text_ranges
-from foliolens.operators.positions import position_returns
+from foliolens.functions.series import previous_in_series
+from foliolens.operators.positions import RANGE_PREFIX, position_returns
 from foliolens.operators import quality as dq
 from foliolens.operators import reshape as rs
 
@@ -158,9 +158,8 @@ def test_one_security_on_one_day_is_split_into_ranges_of_portfolios(spark):
         F.col("id").alias("position_id"), F.col("id").cast("decimal(18,2)").alias("market_value_usd"),
         *[F.lit(None).cast("string").alias(c) for c in ("ticker", "security_name", "asset_class", "sector")],
     )
-    sizes = [r["count"] for r in with_text_ranges(held, "portfolio_id", "range").groupBy("range").count().collect()]
-    assert len(sizes) == 16
-    assert max(sizes) < 2 * 4000 / 16
+    ranges = held.groupBy(F.substring("portfolio_id", 1, RANGE_PREFIX)).count()
+    assert ranges.count() > 500
     in_order = Window.partitionBy("security_id").orderBy("position_date", "portfolio_id", "position_id")
     want = held.select("position_id", F.lag("market_value_usd").over(in_order))
     got = position_returns(held).select("position_id", "prev_value")
