@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliolens.operators import investor_returns, restatements
 from foliolens.operators import performance as pf
 from foliolens.operators import positions as ps
 from foliolens.operators import staging as stg
@@ -111,3 +112,14 @@ def benchmark_scorecard(spark: SparkSession, location: str) -> DataFrame:
         daily_returns(spark, location), benchmark_mapping(spark, location), benchmark_series(spark, location),
         stg.clean_benchmarks(read_source_table(spark, location, "benchmarks")),
     )
+
+
+def time_weighted_returns(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly returns of each portfolio, adjusted for money paid in and out."""
+    valuations = stg.clean_valuations(read_source_table(spark, location, "valuations"))
+    return investor_returns.time_weighted_returns(valuations, investor_returns.investor_flows(read_source_table(spark, location, "cashflows")))
+
+
+def restatement_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Month-end values and returns as first reported, against today's."""
+    return restatements.restatement_impact(read_source_table(spark, location, "valuations"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolens.functions.sql_text import complexity_columns
-from foliolens.operators import measured, report_chain
+from foliolens.operators import measured, report_chain, rewrites, warehouse
 from foliolens.operators import runs as rh
 from foliolens.sources import artifacts, reports
 from foliolens.sources.tables import read_source_table
@@ -194,3 +194,13 @@ def attach_query_history(spark: SparkSession, location: str) -> DataFrame:
         "run_id", "model_name", "query_id", "bytes_scanned", "rows_produced", "estimated_credits", "execution_time",
         "self_time", "measured",
     )
+
+
+def sql_rewrites(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each model's SQL against the one before it."""
+    return rewrites.sql_rewrites(read_source_table(spark, location, "model_runs"))
+
+
+def warehouse_uptime(spark: SparkSession, location: str) -> DataFrame:
+    """Busy and idle time, restarts and peaks of each warehouse per day."""
+    return warehouse.warehouse_uptime(read_source_table(spark, location, "query_history"))
