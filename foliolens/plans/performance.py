@@ -123,3 +123,10 @@ def time_weighted_returns(spark: SparkSession, location: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, location: str) -> DataFrame:
     """Month-end values and returns as first reported, against today's."""
     return restatements.restatement_impact(read_source_table(spark, location, "valuations"))
+
+
+def fund_irr(spark: SparkSession, location: str) -> DataFrame:
+    """Internal rate of return and multiple of each fund."""
+    valuations = stg.clean_valuations(read_source_table(spark, location, "valuations"))
+    flows = investor_returns.investor_flows(read_source_table(spark, location, "cashflows"))
+    return investor_returns.fund_irr(valuations, flows, read_source_table(spark, location, "portfolios"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliolens.operators import market_risk
 from foliolens.operators import positions as ps
 from foliolens.operators import reconciliation
 from foliolens.operators import staging as stg
@@ -127,3 +128,10 @@ def uncovered_trades(spark: SparkSession, location: str) -> DataFrame:
     """The trades that no interval between two snapshots covers."""
     trades = stg.clean_trades(read_source_table(spark, location, "trades"))
     return reconciliation.uncovered_trades(staged_positions(spark, location), trades)
+
+
+def value_at_risk(spark: SparkSession, location: str) -> DataFrame:
+    """The losses to expect from each portfolio's latest holdings, judged by all past days' price moves."""
+    holdings = market_risk.latest_holdings(staged_positions(spark, location))
+    moves = market_risk.price_moves(stg.clean_market_prices(read_source_table(spark, location, "market_prices")))
+    return market_risk.value_at_risk(holdings, moves, market_risk.scenario_results(holdings, moves))

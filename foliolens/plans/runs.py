@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolens.functions.sql_text import complexity_columns
+from foliolens.operators import drift_causes as causes
 from foliolens.operators import measured, report_chain, rewrites, warehouse
 from foliolens.operators import runs as rh
 from foliolens.sources import artifacts, reports
@@ -204,3 +205,13 @@ def sql_rewrites(spark: SparkSession, location: str) -> DataFrame:
 def warehouse_uptime(spark: SparkSession, location: str) -> DataFrame:
     """Busy and idle time, restarts and peaks of each warehouse per day."""
     return warehouse.warehouse_uptime(read_source_table(spark, location, "query_history"))
+
+
+def compared_sql(spark: SparkSession, location: str) -> DataFrame:
+    """Each run's models with what changed in SQL and output since the run before."""
+    return causes.compared_sql(read_source_table(spark, location, "model_runs"), rh.run_pairs(cleaned_runs(spark, location)))
+
+
+def drift_causes(spark: SparkSession, location: str) -> DataFrame:
+    """Every output change between consecutive runs with the SQL changes that can explain it."""
+    return causes.drift_causes(compared_sql(spark, location))
