@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolens.operators import measured, report_chain
+from foliolens.operators import drift_causes as causes
+from foliolens.operators import investor_returns, market_risk, measured, report_chain, restatements
 from foliolens.operators import runs as rh
 from foliolens.operators import trades as tr
+from foliolens.operators.staging import clean_valuations
 from foliolens.plans import performance, positions, runs, trading
 from foliolens.sources import reports
 from foliolens.sources.artifacts import quarantined_documents
@@ -173,3 +175,52 @@ def report_compare_job(spark: SparkSession, reports_path: str, target: str) -> d
     comparisons = _path(target, "report_comparison_json")
     read_table(spark, table).join(per_pair, "candidate_report", "left").write.mode("overwrite").partitionBy("candidate_report").json(comparisons)
     return {"quarantine": quarantine, "compared_models": compared, "report_comparison": table, "comparisons": comparisons}
+
+
+def time_weighted_returns_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Monthly flow-adjusted returns, and the flows that no pair of valuations covers."""
+    valuations = clean_valuations(read_source_table(spark, location, "valuations"))
+    flows = investor_returns.investor_flows(read_source_table(spark, location, "cashflows"))
+    table = write_table(investor_returns.time_weighted_returns(valuations, flows), _path(target, "time_weighted_returns"))
+    left_out = write_table(investor_returns.flows_left_out(valuations, flows), _path(target, "flows_left_out"))
+    return {"time_weighted_returns": table, "flows_left_out": left_out}
+
+
+def restatement_impact_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Months as reported against today's figures, and the late valuations with their delay."""
+    late = restatements.late_valuations(read_source_table(spark, location, "valuations"))
+    table = write_table(performance.restatement_impact(spark, location), _path(target, "restatement_impact"))
+    return {"restatement_impact": table, "late_valuations": write_table(late, _path(target, "late_valuations"))}
+
+
+def value_at_risk_job(spark: SparkSession, location: str, target: str) -> dict:
+    """The risk table, every portfolio's result in every scenario, and the holdings without a price history."""
+    holdings = read_table(spark, write_table(market_risk.latest_holdings(positions.staged_positions(spark, location)), _path(target, "latest_holdings")))
+    moves = read_table(spark, write_table(market_risk.price_moves(trading.clean_market_prices(spark, location)), _path(target, "price_moves")))
+    results = write_table(market_risk.scenario_results(holdings, moves), _path(target, "scenario_results"))
+    table = write_table(market_risk.value_at_risk(holdings, moves, read_table(spark, results)), _path(target, "value_at_risk"))
+    unpriced = write_table(market_risk.holdings_without_prices(holdings, moves), _path(target, "holdings_without_prices"))
+    return {"value_at_risk": table, "scenario_results": results, "holdings_without_prices": unpriced}
+
+
+def drift_causes_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Causes of changed outputs, SQL changes without effect on the output, and one JSON report per run pair."""
+    compared = read_table(spark, write_table(runs.compared_sql(spark, location), _path(target, "compared_sql")))
+    table = write_table(causes.drift_causes(compared), _path(target, "drift_causes"))
+    harmless = write_table(causes.harmless_rewrites(compared), _path(target, "harmless_rewrites"))
+    keys = ["candidate_run", "baseline_run", "pipeline"]
+    reports = _json_per_key(read_table(spark, table), keys, "model_name", _path(target, "drift_causes_json"))
+    return {"drift_causes": table, "harmless_rewrites": harmless, "reports": reports}
+
+
+def sql_rewrites_job(spark: SparkSession, location: str, target: str) -> dict:
+    """Every SQL version of every model, and one JSON document per pipeline with its models' versions, one per line."""
+    table = write_table(runs.sql_rewrites(spark, location), _path(target, "sql_rewrites"))
+    reports = _path(target, "sql_rewrites_json")
+    read_table(spark, table).repartition("pipeline").sortWithinPartitions("model_name", "version").write.mode("overwrite").partitionBy("pipeline").json(reports)
+    return {"sql_rewrites": table, "reports": reports}
+
+
+def warehouse_uptime_job(spark: SparkSession, location: str, target: str) -> dict:
+    """What each warehouse's running time was spent on, per day."""
+    return {"warehouse_uptime": write_table(runs.warehouse_uptime(spark, location), _path(target, "warehouse_uptime"))}

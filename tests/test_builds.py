@@ -66,3 +66,17 @@ def test_a_local_session_without_a_checkpoint_folder_gets_one(spark, monkeypatch
     folder = shared_folder(spark)
     assert os.path.isdir(folder)
     assert shared_folder(spark) == folder
+
+
+def test_history_jobs_write_their_side_tables(spark, data_dir, scratch):
+    location = f"{data_dir}/sf0.01"
+    done = [job(spark, location, scratch) for job in (
+        jobs.time_weighted_returns_job, jobs.restatement_impact_job, jobs.value_at_risk_job, jobs.drift_causes_job, jobs.sql_rewrites_job, jobs.warehouse_uptime_job,
+    )]
+    for tables in done:
+        assert read_table(spark, next(iter(tables.values()))).count() > 0
+    reasons = {r.reason for r in read_table(spark, f"{scratch}/flows_left_out").select("reason").distinct().collect()}
+    assert reasons <= {"no_valuation", "before_first_valuation", "after_last_valuation"}
+    assert read_table(spark, f"{scratch}/late_valuations").filter("delay_days < 0").count() == 0
+    pairs = read_table(spark, f"{scratch}/drift_causes").select("candidate_run").distinct().count()
+    assert len([n for n in os.listdir(f"{scratch}/drift_causes_json") if "=" in n]) == pairs
