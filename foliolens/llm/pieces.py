@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -40,8 +41,9 @@ class Pieces(dict):
     bytes, so every text can be restored.
     """
 
-    def __init__(self, names: list[str], first_byte: int) -> None:
+    def __init__(self, names: tuple[str, ...], first_byte: int) -> None:
         super().__init__()
+        self.made_of = names, first_byte
         self.first_byte = first_byte
         self.ids = {x: i for i, x in enumerate(names) if x}
         self.values = [x.encode() for x in names]
@@ -51,6 +53,10 @@ class Pieces(dict):
         self.known = {x[:n]: 0.0 for x in self.ids for n in range(1, len(x))} | {x: float(self.scores[i]) for x, i in self.ids.items()}
         self.reach = max(map(len, self.ids))
 
+    def __reduce__(self) -> tuple:
+        # A Python worker keeps its vocabulary, and the words it remembers, from one task to the next.
+        return _loaded, self.made_of
+
     @classmethod
     def load(cls, path: str) -> Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -59,7 +65,7 @@ class Pieces(dict):
         names = [model.id_to_piece(i).replace("▁", " ") if plain[i] else "" for i in range(n)]
         if any(WORD_START.search(x) for x in names):
             raise ValueError(f"{path} has pieces that reach over the end of a word")
-        return cls(names, model.piece_to_id("<0x00>"))
+        return _loaded(tuple(names), model.piece_to_id("<0x00>"))
 
     def search(self, text: str, start: int, stop: int) -> tuple[list[float], list[int]]:
         """The best score of each position that pieces beginning from ``start`` on and before ``stop`` reach, and where the last began."""
@@ -133,6 +139,11 @@ class Pieces(dict):
         return np.concatenate([np.array(head, np.int32), self.encode(text[first:end]), np.array(tail, np.int32)])
 
 
+@cache
+def _loaded(names: tuple[str, ...], first_byte: int) -> Pieces:
+    return Pieces(names, first_byte)
+
+
 def join_chunks(chunks: list[np.ndarray]) -> list[tuple[int, int]]:
     """How far the best segmentation reaches into and out of each chunk, from the chunks' transfer matrices in order.
 
