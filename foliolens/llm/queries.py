@@ -75,9 +75,12 @@ def held_out() -> Column:
 
 
 def text_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's log10 probability under the language model and under single words' frequencies."""
+    """Each document's log10 probability under the language model and under single words' frequencies.
+
+    ``word_score`` is the model's where one unknown word stands for all, as it does in ``base_score``.
+    """
     scored = language_model.score_texts(_read(spark, location, "documents"), ~held_out(), ["doc_id"])
-    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "word_score")
 
 
 def middles(spark: SparkSession, location: str) -> DataFrame:

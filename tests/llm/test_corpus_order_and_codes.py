@@ -1,6 +1,8 @@
 """Sharding, mixing, encoding, languages, vectors and scores on made-up rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -133,36 +135,74 @@ def test_the_model_beats_word_frequencies_on_held_out_texts(spark, odd_docs, no_
     assert language_model.score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def _encode(spark, texts):
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    return docs.select(language_model.encode_subwords(F.col("text"), language_model.load_ranks()).alias("ids"))
+
+
 def test_kinds_show_behind_thousands_of_equal_texts(spark):
     texts = ["the same words in each of these texts " * 5] * 3000 + ["0123 4567 8901 2345 " * 10] * 40
-    encoded = language_model.encode_subwords(spark.createDataFrame([(x,) for x in texts], "text string"), language_model.load_ranks()).cache()
+    encoded = _encode(spark, texts).cache()
     shares = language_model.find_kinds(encoded)
-    many, few = (np.log(shares)[:, np.frombuffer(r.ids, np.uint16)].sum(axis=1).argmax() for r in (encoded.first(), encoded.tail(1)[0]))
+    many, few = (language_model.choose_kinds([r.ids], np.log(shares).T)[0][0] for r in (encoded.first(), encoded.tail(1)[0]))
     assert many != few
 
 
 def test_attention_learns_from_every_part_of_a_text(spark):
-    chance, ranks = np.random.default_rng(3), language_model.load_ranks()
-    text = " ".join("".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(2000))
-    encoded = language_model.encode_subwords(spark.createDataFrame([(text,)], "text string"), ranks)
+    chance = np.random.default_rng(3)
+    encoded = _encode(spark, [" ".join("".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(2000))])
     shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
-    table = spark.sparkContext.broadcast(chance.random((language_model.END + 1, language_model.END + 1, language_model.KINDS), np.float32))
-    before, after = language_model.Attention.start(shares).weights[0], language_model.train_attention(encoded, shares, table)[0]
-    met = np.unique(np.frombuffer(encoded.first().ids, np.uint16))
+    words = language_model.Portion([encoded.first().ids])
+    known = spark.sparkContext.broadcast((words.hashes, chance.random((len(words.hashes), language_model.KINDS), np.float32)))
+    before, after = language_model.Attention.start(shares).weights[0], language_model.train_attention(encoded, shares, known)[0]
+    met = np.unique(words.words.ids)
     assert len(met) > 300
     assert (before[met] != after[met]).any(axis=1).all()
 
 
+def test_windows_score_each_place_once():
+    chance = random.Random(4)
+    ends = [language_model.END | language_model.BEGIN]
+    texts = [[chance.randrange(300) | language_model.BEGIN for _ in range(n)] + ends for n in (0, 5, 31, 32, 200, 0, 1000, 55)]
+    portion = language_model.Portion([np.array(x, np.uint16).tobytes() for x in texts])
+    flat = [x for text in texts for x in text]
+    times, contexts = np.zeros(len(flat), int), []
+    for places, before, counts in portion.windows(7):
+        np.add.at(times, places[counts], 1)
+        contexts += [(p, b) for p, b in zip(places[counts], before[counts])]
+    assert (times == 1).all()
+    assert all(portion.words.ids[b] == flat[p - 1] % language_model.BEGIN for p, b in contexts)
+
+
+def test_base_scores_equal_plain_counts(spark, odd_docs):
+    rows = [(r.doc_id, (r.text or "").encode().lower().split() + [None]) for r in odd_docs.collect()]
+    learnt = Counter(w for i, words in rows if i is not None and i != 3 for w in words)
+    n, kinds = learnt.total(), len(learnt)
+    expected = sorted((len(w), sum(x in learnt for x in w), round(sum(math.log10((learnt[x] + 0.5) / (n + 0.5 * (kinds + 1))) for x in w), 6)) for _, w in rows)
+    got = language_model.score_texts(odd_docs, F.col("doc_id") != 3).collect()
+    assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == expected
+    assert {r.train_tokens for r in got} == {n}
+
+
+def test_spellings_of_all_continuations_sum_to_one(spark):
+    words = language_model.count_words(_encode(spark, ["one two three two", None]), np.full((2, language_model.END + 1), 1 / (language_model.END + 1)))
+    table = 10.0 ** language_model.learn_spelling(words).reshape(language_model.END + 1, -1)
+    assert np.allclose(table.sum(axis=1), 1, atol=1e-3)
+    assert sum(r.n0 + r.n1 for r in words.collect()) == 6
+
+
 def test_attention_gradient_equals_differences():
     chance = np.random.default_rng(0)
     shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
     model = language_model.Attention([w.astype(np.float64) for w in language_model.Attention.start(shares).weights])
-    before = chance.integers(0, language_model.END, (3, language_model.WINDOW))
+    lengths = chance.integers(1, 5, 50)
+    words = language_model.Words(chance.integers(0, language_model.END, lengths.sum()), np.cumsum(lengths) - lengths, lengths)
+    before = chance.integers(0, 50, (3, language_model.WINDOW))
     likely, counts = chance.random((3, language_model.WINDOW, language_model.KINDS)), np.ones((3, language_model.WINDOW), bool)
-    gradient = model.gradient(before, likely, counts)
+    gradient = model.gradient(words, before, likely, counts)
 
     def value():
-        return np.log((model.forward(before)[0] * likely).sum(axis=2)).mean()
+        return np.log((model.forward(words.vectors(model.weights[0])[before])[0] * likely).sum(axis=2)).mean()
 
     for w, g in zip(model.weights, gradient, strict=True):
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
