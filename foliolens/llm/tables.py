@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from foliolens.session import shared_folder
 
 
-def save(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and return that table.
+def save(df: DataFrame, **options: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder, with Parquet ``options`` if given, and return that table.
 
     What is read later no longer depends on executors that may be lost, and Spark
     knows the table's size, so a join broadcasts it only if it is small. The
@@ -20,7 +20,7 @@ def save(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/foliolens-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -191,6 +191,43 @@ def test_spellings_of_all_continuations_sum_to_one(spark):
     assert sum(r.n0 + r.n1 for r in words.collect()) == 6
 
 
+def test_attention_predicts_the_next_word_from_those_before(spark):
+    """Texts of one kind in which each word settles the next, made up for the test."""
+    chance = random.Random(5)
+    cycle = ["red", "blue", "green", "black", "white", "brown", "grey", "pink"]
+    texts = [" ".join(cycle[(start + j) % 8] for j in range(100)) for start in chance.choices(range(8), k=2000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    held = [r for r in language_model.score_texts(docs, F.col("doc_id") % 5 != 1).collect() if r.doc_id % 5 == 1]
+    assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
+
+
+def test_prediction_gradient_equals_differences():
+    chance = np.random.default_rng(0)
+    shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
+    places = language_model.GROUPS * language_model.EACH
+    model = language_model.Attention([w + 0.1 * chance.standard_normal(w.shape) for w in language_model.Attention.start(shares, chance.random(places)).weights])
+    lengths = chance.integers(1, 5, 50)
+    words = language_model.Words(chance.integers(0, language_model.END, lengths.sum()), np.cumsum(lengths) - lengths, lengths)
+    shape = (3, language_model.WINDOW)
+    before, at = chance.integers(0, 50, shape), chance.integers(0, places, shape)
+    likely, counts = chance.random((*shape, language_model.KINDS + 1)) * [*[0.01] * language_model.KINDS, 1], np.ones(shape, bool)
+    gradient = model.gradient(words, before, likely, counts, at)
+
+    def value():
+        x = words.vectors(model.weights[0])[before]
+        chances, kept = model.forward(x)
+        chances[:, :, -1] *= model.predict(model.near(x, kept[-1], np.arange(before.size)), at.ravel())[0].reshape(shape)
+        return np.log((chances * likely).sum(axis=2)).mean()
+
+    for w, g in zip(model.weights, gradient, strict=True):
+        place = np.unravel_index(np.abs(g).argmax(), g.shape)
+        w[place] += 1e-5
+        up = value()
+        w[place] -= 2e-5
+        assert abs((up - value()) / 2e-5 - g[place]) < 1e-5 + 1e-3 * abs(g[place])
+        w[place] += 1e-5
+
+
 def test_attention_gradient_equals_differences():
     chance = np.random.default_rng(0)
     shares = chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)
