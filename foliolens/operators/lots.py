@@ -9,7 +9,8 @@ difference between two values of one running cost curve, so no sale is
 paired with its lots and no history is replayed row by row.
 
 Every step is a window over one holding (a portfolio and a security), so the
-trades are shuffled once.
+trades are shuffled once. A task sorts its holdings in memory, so large
+inputs are cut into more parts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,17 @@ from foliolens.functions.columns import money, running, series
 
 HOLDING = ("portfolio_id", "security_id")
 
+#: Trades that one task should sort at most, unless a single holding has more.
+TASK_ROWS = 500_000
+
+
+def by_holding(trades: DataFrame, rows: int) -> DataFrame:
+    """``trades``, of which there are at most ``rows``, in enough parts by holding; as they are if the session's number of parts will do."""
+    parts = -(-rows // TASK_ROWS)
+    if parts <= int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return trades
+    return trades.repartition(parts, *HOLDING)
+
 
 def lot_ledger(trades: DataFrame) -> DataFrame:
     """Each purchase and sale with the running totals of its holding: ``bought``, ``paid`` and ``matched``.
@@ -30,13 +42,15 @@ def lot_ledger(trades: DataFrame) -> DataFrame:
     count once. ``matched`` is the quantity that sales up to this row have
     taken from lots. A sale of more than is open leaves the excess
     unmatched for good, so the unmatched total is the largest amount by which
-    sales ever exceeded purchases.
+    sales ever exceeded purchases. The trades are counted first, which for
+    a table in files only reads their footers.
     """
     kept = trades.filter(
         F.col("trade_type").isin("BUY", "SELL") & (F.col("quantity") > 0) & F.col("portfolio_id").isNotNull() & F.col("price").isNotNull()
     ).select(
         "trade_id", *HOLDING, "trade_date", "trade_type", money("quantity").alias("quantity"), money("price").alias("price")
     )
+    kept = by_holding(kept, trades.count())
     history = series(HOLDING, ["trade_date", "trade_id"])
     # Copies of a trade are neighbours in this order, so they drop out without a shuffle of their own.
     once = kept.withColumn("_previous", F.lag("trade_id").over(history)).filter(~F.col("_previous").eqNullSafe(F.col("trade_id"))).drop("_previous")
@@ -57,7 +71,8 @@ def realized_gains(ledger: DataFrame) -> DataFrame:
 
     Takes :func:`lot_ledger`. Rows are ordered by position, a lot standing
     where it starts and a sale where it ends, so the last lot before a sale
-    tells what all units up to there cost.
+    tells what all units up to there cost. Sales keep their order in time, as
+    the matched total never falls, so their costs need no further sorting.
     """
     buy = F.col("trade_type") == "BUY"
     lot = F.struct(
@@ -66,16 +81,16 @@ def realized_gains(ledger: DataFrame) -> DataFrame:
         "price",
     )
     position = F.when(buy, F.col("bought") - F.col("quantity")).otherwise(F.col("matched"))
-    by_position = Window.partitionBy(*HOLDING).orderBy(position, F.when(buy, 0).otherwise(1))
+    by_position = series(HOLDING, ["_position", "_sale", "trade_date", "trade_id"])
     reached = F.last(F.when(buy, lot), ignorenulls=True).over(running(by_position))
-    sales = ledger.withColumn("_lot", reached).filter(~buy)
+    placed = ledger.withColumns({"_position": position, "_sale": F.when(buy, 0).otherwise(1)})
+    sales = placed.withColumn("_lot", reached).filter(~buy)
     used = F.col("_lot.paid_before") + (F.col("matched") - F.col("_lot.start")) * F.col("_lot.price")
-    history = series(HOLDING, ["trade_date", "trade_id"])
     zero = F.lit(0)
     costed = sales.withColumn("_used", F.coalesce(used, zero).cast("decimal(38,4)")).select(
         "*",
-        (F.col("_used") - F.coalesce(F.lag("_used").over(history), zero)).cast("decimal(38,4)").alias("cost"),
-        (F.col("matched") - F.coalesce(F.lag("matched").over(history), zero)).cast("decimal(18,2)").alias("matched_quantity"),
+        (F.col("_used") - F.coalesce(F.lag("_used").over(by_position), zero)).cast("decimal(38,4)").alias("cost"),
+        (F.col("matched") - F.coalesce(F.lag("matched").over(by_position), zero)).cast("decimal(18,2)").alias("matched_quantity"),
     )
     proceeds = (F.col("matched_quantity") * F.col("price")).cast("decimal(38,4)")
     return costed.select(

@@ -59,6 +59,16 @@ def test_later_purchases_never_cover_an_earlier_sale(spark):
     assert lots.open_lots(ledger).count() == 0
 
 
+def test_more_trades_are_sorted_in_more_tasks(spark, data_dir, monkeypatch):
+    location = f"{data_dir}/sf0.01"
+    want = trading.realized_gains(spark, location).collect()
+    trades = read_source_table(spark, location, "trades").count()
+    monkeypatch.setattr(lots, "TASK_ROWS", trades // 40)
+    got = trading.realized_gains(spark, location)
+    assert got.rdd.getNumPartitions() >= 40
+    assert sorted(got.collect()) == sorted(want)
+
+
 def test_every_trade_is_in_an_interval_or_listed(spark, data_dir):
     location = f"{data_dir}/sf0.01"
     dates = defaultdict(set)
