@@ -12,20 +12,28 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolens.llm.tables import pack, save, unpack
+from foliolens.llm.word_codes import blocks
 
 MODEL = "piece_bpe_32k.model"
 
 #: Texts of more characters are split into chunks of at most this size.
 CHUNK = 50_000
 
+#: Bytes of text that a task encodes at a time.
+BLOCK = 2_000_000
+
 #: Words whose pieces a task remembers at a time.
 REMEMBERED = 250_000
 
+#: Words of up to so many characters are segmented together, so many at a time.
+SHORT, TOGETHER = 64, 20_000
+
 #: A word with the spaces before it. No piece has a space behind another character, so none reaches into the next word.
 WORD = re.compile(" +[^ ]*|[^ ]+")
 WORD_START = re.compile("(?<=[^ ]) ")
@@ -50,6 +58,11 @@ class Pieces(dict):
         # Scores are below 0; a 0 stands for a beginning of pieces that is none itself.
         self.known = {x[:n]: 0.0 for x in self.ids for n in range(1, len(x))} | {x: float(self.scores[i]) for x, i in self.ids.items()}
         self.reach = max(map(len, self.ids))
+        # Beginnings by length and then alphabet: one's number is its place among the pairs of the number before its last character and this character.
+        beginnings = sorted(self.known, key=lambda x: (len(x), x))
+        number = {x: i for i, x in enumerate(["", *beginnings])}
+        self.steps = np.array([number[x[:-1]] << 21 | ord(x[-1]) for x in beginnings])
+        self.found = np.array([-1, *[self.ids.get(x, -1) for x in beginnings]], np.int32)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -96,11 +109,77 @@ class Pieces(dict):
         self[word] = ids = array("i", found).tobytes()
         return ids
 
+    def segment(self, words: list[str]) -> list[bytes]:
+        """What :meth:`search` and :meth:`trace` find for each word, the longest first, by one pass over the characters of all words."""
+        sizes = np.array([len(x) for x in words])
+        longest, every = int(sizes[0]), np.arange(len(words))
+        # How many words are longer than each number of characters; these come first.
+        longer = np.searchsorted(-sizes, -np.arange(longest + 1)).tolist()
+        letters = np.zeros((len(words), longest), np.int64)
+        letters[np.arange(longest) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        letters = np.ascontiguousarray(letters.T)
+        width = 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)
+
+        best = np.full((longest + 1, len(words)), -np.inf)
+        last, piece = np.zeros(best.shape, np.int64), np.full(best.shape, -1, np.int32)
+        best[0] = 0
+        for i in range(longest):
+            at, state = every[: longer[i]], np.zeros(longer[i], np.int64)
+            for j in range(i + 1, min(longest, i + self.reach) + 1):
+                n = np.searchsorted(at, longer[j - 1])
+                at = at[:n]
+                step = state[:n] << 21 | letters[j - 1, at]
+                state = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                goes_on = self.steps[state] == step
+                state += 1
+                if j == i + 1:
+                    ids = np.where(goes_on, self.found[state], -1)
+                    ends, score = at, np.where(ids < 0, self.scores[-1] * width[i, at], self.scores[ids])
+                    at, state = at[goes_on], state[goes_on]
+                else:
+                    at, state = at[goes_on], state[goes_on]
+                    ids = self.found[state]
+                    whole = ids >= 0
+                    ends, ids = at[whole], ids[whole]
+                    score = self.scores[ids]
+                score = best[i, ends] + score
+                better = score > best[j, ends]
+                ends = ends[better]
+                best[j, ends], last[j, ends], piece[j, ends] = score[better], i, ids[better]
+                if not len(at):
+                    break
+
+        # From the words' ends back to their beginnings.
+        passed, at, end = np.zeros(best.shape, bool), every, sizes
+        while len(at):
+            passed[end, at] = True
+            end = last[end, at]
+            at, end = at[end > 0], end[end > 0]
+        word, end = np.nonzero(passed.T)
+        ids = piece[end, word]
+        spelled = ids < 0
+        n = np.where(spelled, width[end - 1, word], 1)
+        ids = np.repeat(ids, n)
+        ids[ids < 0] = self.first_byte + np.frombuffer(letters[end - 1, word][spelled].astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8).astype(np.int32)
+        cuts = (4 * np.cumsum(np.bincount(word, n, len(words)))).astype(np.int64).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text))), np.int32)
+        return self.encode_all([text])[0]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.values.__getitem__, ids.tolist())).decode()[1:]
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; words that are new are segmented together."""
+        words = [WORD.findall(x) for x in texts]
+        new = set().union(*words).difference(self)
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = set().union(*words)
+        short = sorted((x for x in new if len(x) <= SHORT), key=len, reverse=True)
+        for i in range(0, len(short), TOGETHER):
+            some = short[i : i + TOGETHER]
+            self.update(zip(some, self.segment(some), strict=True))
+        return [np.frombuffer(b"".join(map(self.__getitem__, x)), np.int32) for x in words]
 
     def middle(self, text: str, size: int) -> tuple[int, int]:
         """The first and last word start that every segmentation of a chunk passes; the chunk's ends if there is none."""
@@ -156,9 +235,16 @@ def load_pieces(path: str | None = None) -> Pieces:
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     """The text that ``ids`` encode; NULL for NULL."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else pieces.decode(x) for x in ids], dtype=object)
+    values = pa.array(pieces.values, pa.binary())
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(some), 0).to_pylist()], dtype=np.int32)
+                spelled = pa.ListArray.from_arrays(pa.array(ends), values.take(some.flatten()), mask=some.is_null())
+                yield pc.utf8_slice_codeunits(pc.binary_join(spelled, b"").cast(pa.string()), 1)
 
     return decode(ids)
 
@@ -166,12 +252,14 @@ def decode_pieces(ids: Column, pieces: Pieces) -> Column:
 def _encode_giants(texts: DataFrame, pieces: Pieces, chunk: int) -> DataFrame:
     """``key`` and ``pieces`` for the ``key`` and ``text`` of documents that are split into chunks."""
 
+    reach = pieces.reach
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
-                size = max(-(-len(text) // -(-len(text) // chunk)), pieces.reach)
+                size = max(-(-len(text) // -(-len(text) // chunk)), reach)
                 for i, at in enumerate(range(0, len(text), size)):
-                    yield pd.DataFrame({"key": [key], "part": [i], "text": [text[at : at + size + pieces.reach - 1]], "size": [min(size, len(text) - at)]})
+                    yield pd.DataFrame({"key": [key], "part": [i], "text": [text[at : at + size + reach - 1]], "size": [min(size, len(text) - at)]})
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,7 +268,7 @@ def _encode_giants(texts: DataFrame, pieces: Pieces, chunk: int) -> DataFrame:
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("part")
-        ways = join_chunks([x.reshape(pieces.reach, pieces.reach) for x in group["matrix"]])
+        ways = join_chunks([x.reshape(reach, reach) for x in group["matrix"]])
         return group[["key", "part"]].assign(enter=[x for x, _ in ways], leave=[x for _, x in ways])
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +294,12 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFra
     rows = pack(docs, text=F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(F.col("text")))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = [pieces.encode(x or "") for x in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(found), mask=texts.is_null())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in blocks(batch, BLOCK):
+                found = pieces.encode_all([x or "" for x in texts.to_pylist()])
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]), mask=texts.is_null())
 
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     small = rows.where(~giant).select("row", encode("text").alias("pieces"))

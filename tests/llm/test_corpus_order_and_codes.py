@@ -65,6 +65,19 @@ def test_every_text_is_restored_whole_or_in_chunks(odd_docs, no_docs):
     assert pieces.encode_texts(no_docs, vocabulary).count() == 0
 
 
+def test_new_words_are_segmented_together_as_well_as_one_by_one(odd_docs, monkeypatch):
+    vocabulary = pieces.load_pieces()
+    # Made up for the test: characters of one to four bytes, blanks, and words longer than those segmented together.
+    texts = [r.text for r in odd_docs.collect() if r.text] + [" a\0b ▁ 😀ñ漢字漢字 x", "   ", " \n\n ", " unbelievableness.\nThher", " " + "漢字" * 100]
+    words = {x for text in texts for x in pieces.WORD.findall(text)}
+    alone = {x: vocabulary.trace(x, vocabulary.search(x, 0, len(x))[1], 0, len(x)) for x in words}
+    searched, search = [], pieces.Pieces.search
+    monkeypatch.setattr(pieces.Pieces, "search", lambda self, text, *x: searched.append(text) or search(self, text, *x))
+    for text in texts:
+        assert vocabulary.encode(text).tolist() == [i for x in pieces.WORD.findall(text) for i in alone[x]]
+    assert all(len(x) > pieces.SHORT for x in searched)
+
+
 def test_encoded_documents_tell_whether_their_texts_are_restored(spark, odd_docs, scratch, monkeypatch):
     odd_docs.write.parquet(f"{scratch}/documents.parquet")
     kept = corpus_pipeline.encode(spark, odd_docs, scratch)
