@@ -232,6 +232,15 @@ def load_pieces(path: str | None = None) -> Pieces:
     return Pieces.load(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
+def encode_batches(batches: Iterator[pa.Array], pieces: Pieces) -> Iterator[pa.Array]:
+    """The ids of each text, NULL for NULL; a batch's texts are encoded ``BLOCK`` bytes at a time, so that a task needs little memory."""
+    for batch in batches:
+        for texts in blocks(batch, BLOCK):
+            found = pieces.encode_all([x or "" for x in texts.to_pylist()])
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]), mask=texts.is_null())
+
+
 def decode_pieces(ids: Column, pieces: Pieces) -> Column:
     """The text that ``ids`` encode; NULL for NULL."""
 
@@ -295,11 +304,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFra
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in blocks(batch, BLOCK):
-                found = pieces.encode_all([x or "" for x in texts.to_pylist()])
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]), mask=texts.is_null())
+        return encode_batches(batches, pieces)
 
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
     small = rows.where(~giant).select("row", encode("text").alias("pieces"))

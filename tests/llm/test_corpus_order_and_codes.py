@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -78,6 +79,14 @@ def test_new_words_are_segmented_together_as_well_as_one_by_one(odd_docs, monkey
     assert all(len(x) > pieces.SHORT for x in searched)
 
 
+def test_large_batches_are_encoded_in_blocks():
+    vocabulary = pieces.load_pieces()
+    texts = [None, "", *[" some words" * 1000] * 500]
+    parts = [x.to_pylist() for x in pieces.encode_batches(iter([pa.array(texts)]), vocabulary)]
+    assert max(map(len, parts)) * len(texts[-1]) <= pieces.BLOCK + 3 * len(texts[-1])
+    assert [x for part in parts for x in part] == [None, [], *[vocabulary.encode(texts[-1]).tolist()] * 500]
+
+
 def test_encoded_documents_tell_whether_their_texts_are_restored(spark, odd_docs, scratch, monkeypatch):
     odd_docs.write.parquet(f"{scratch}/documents.parquet")
     kept = corpus_pipeline.encode(spark, odd_docs, scratch)
