@@ -28,6 +28,9 @@ CHUNK = 50_000
 #: Bytes of text that a task encodes at a time.
 BLOCK = 2_000_000
 
+#: Compressed bytes of each group of rows in the encoded table, which Spark reads and writes a group at a time.
+ROW_GROUP = 4_000_000
+
 #: Words whose pieces a task remembers at a time.
 REMEMBERED = 250_000
 
@@ -317,9 +320,10 @@ def encode_and_restore(docs: DataFrame, pieces: Pieces, columns: list[str] | Non
     """The given columns of ``docs`` (all by default) with ``pieces`` and ``restored``, whether these decode to the whole text.
 
     The encoded table is saved and then decoded in a job of its own, so no task
-    holds what both steps need. Texts are compared by their SHA-256 digests, as the
+    holds what both steps need. It is saved in small groups of rows, so that a task needs
+    little memory for them and large files are shared between tasks. Texts are compared by their SHA-256 digests, as the
     saved table may not hold them. A NULL text is restored as NULL.
     """
     rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), "text", F.sha2("text", 256).alias("digest"))
-    encoded = save(encode_texts(rows, pieces, chunk).select("row", "digest", "pieces"))
+    encoded = save(encode_texts(rows, pieces, chunk).select("row", "digest", "pieces"), **{"parquet.block.size": str(ROW_GROUP)})
     return unpack(encoded, pieces=F.col("pieces"), restored=F.sha2(decode_pieces(F.col("pieces"), pieces), 256).eqNullSafe(F.col("digest")))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -102,6 +103,18 @@ def test_encoded_documents_tell_whether_their_texts_are_restored(spark, odd_docs
     assert {r.doc_id for r in lost if r.restored} == {0, 1}
 
 
+def test_encoded_documents_are_saved_in_small_groups_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "ROW_GROUP", 500_000)
+    text = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(F.lit("w"), (F.col("doc_id") * 7 + i) % 5000)), " ")
+    docs = spark.range(3000, numPartitions=1).toDF("doc_id").withColumn("text", text)
+    encoded = pieces.encode_and_restore(docs, pieces.load_pieces())
+    files = [pq.ParquetFile(x.removeprefix("file://")).metadata for x in encoded.inputFiles()]
+    groups = [x.row_group(i) for x in files for i in range(x.num_row_groups)]
+    sizes = [sum(x.column(i).total_compressed_size for i in range(x.num_columns)) for x in groups]
+    assert sum(sizes) > 4 * pieces.ROW_GROUP and max(sizes) < 2 * pieces.ROW_GROUP
+    assert encoded.where("restored").count() == 3000
+
+
 def test_languages_lean_on_host_and_markup_where_text_is_short(spark, no_docs):
     examples = spark.createDataFrame([("en", "the house and the tree with the dog " * 20), ("de", "das haus und der baum mit dem hund " * 20)], "lang string, text string")
     page = '<html lang="{}"><script>the the the</script><p>{}</p></html>'
