@@ -485,17 +485,17 @@ def score_texts(docs: DataFrame, training: Column, columns: list[str] | None = N
     encoded = save(docs.select(kept, F.coalesce(training, F.lit(False)).alias("training"), encode_subwords(F.col("text"), load_ranks(path)).alias("ids")), compression="zstd")
     learnt = encoded.where("training")
     shares = find_kinds(learnt)
-    words = save(count_words(learnt, shares))
+    counted = save(count_words(learnt, shares))
     names = [f"n{k}" for k in range(len(shares))]
     n = sum(F.col(x) for x in names)
-    *sizes, distinct, once = words.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in names], F.count("*"), F.count_if(n == 1)).first()
+    *sizes, distinct, once = counted.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in names], F.count("*"), F.count_if(n == 1)).first()
     total = sum(sizes)
     whole = math.log10(total + 0.5 * (distinct + 1))
     # As many words will be new as have occurred once.
     new = (once + 1) / (total + 1)
     likely = [(1 - new) * (OWN * F.col(x) / max(size, 1) + (1 - OWN) * n / max(total, 1)) for x, size in zip(names, sizes, strict=True)]
     chances = [f"p{k}" for k in range(len(shares))]
-    words = words.select("word", "ids", n.alias("n"), (F.log10(n + 0.5) - whole).alias("base"), *[p.alias(x) for p, x in zip(likely, chances, strict=True)])
+    words = counted.select("word", n.alias("n"), (F.log10(n + 0.5) - whole).alias("base"), *[p.alias(x) for p, x in zip(likely, chances, strict=True)])
 
     # The most frequent words, as many as fit; the others' counts are joined.
     falling = Window.orderBy(F.desc("n"))
@@ -505,16 +505,18 @@ def score_texts(docs: DataFrame, training: Column, columns: list[str] | None = N
     # Each word's share in its place is the last of its probabilities.
     shares_in_place = (1 - new) * frequent["n"].to_numpy() / np.maximum(common[places], 1)
     table = np.stack([*[frequent[x].to_numpy() for x in chances], shares_in_place], axis=1).astype(np.float32)
-    chances.append(f"p{len(shares)}")
-    words = words.withColumn(chances[-1], (1 - new) * F.col("n") / max(float(common[-1]), 1.0))
+    # Of the other words' probabilities, what one occurrence in each kind adds where a kind, or last the own prediction, is trusted alone.
+    each = np.diag(OWN / np.maximum(sizes, 1.0)) + (1 - OWN) / max(total, 1)
+    each = (1 - new) * np.concatenate([each, np.full((1, len(sizes)), 1 / max(float(common[-1]), 1.0))])
     # Plain arrays, as the executors may not know this module.
     known = spark.sparkContext.broadcast((frequent["word"].to_numpy(), table, places, frequent["base"].to_numpy()))
-    spelling = spark.sparkContext.broadcast(learn_spelling(words))
+    spelling = spark.sparkContext.broadcast(learn_spelling(counted))
     weights = train_attention(learnt, shares, known, common)
 
-    lists = ["word", "spelled", *chances]
+    adds = [f"a{k}" for k in range(len(shares))]
+    lists = ["word", "spelled", *adds]
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, known double, word array<long>, spelled array<float>, " + ", ".join(f"{x} array<float>" for x in chances))
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, known double, word array<long>, spelled array<float>, " + ", ".join(f"{x} array<float>" for x in adds))
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         attention, (hashes, likely, places, base) = Attention(weights), known.value
         for batch in batches:
@@ -531,18 +533,18 @@ def score_texts(docs: DataFrame, training: Column, columns: list[str] | None = N
                     logs[2:, here] = np.log10([chance + 10.0 ** spelled[usual], chance])
                 sums = np.add.reduceat(logs, portion.starts, axis=1)
                 cuts = np.searchsorted(rare, portion.starts[1:])
-                others = [portion.hashes[portion.at[rare]], spelled[portion.at[rare]], *expected[rare].T]
+                others = [portion.hashes[portion.at[rare]], spelled[portion.at[rare]], *(expected[rare] @ each).astype(np.float32).T]
                 columns = [portion.lengths, sums[0].astype(np.int64), *sums[1:], *[np.split(x, cuts) for x in others]]
                 yield pd.DataFrame(dict(zip(["n_tokens", "n_known", "base", "score", "known", *lists], columns, strict=True)))
 
     rows = save(encoded.select("row", F.monotonically_increasing_id().alias("key"), score("ids").alias("found")).select("row", "key", "found.*"), compression="zstd")
-    others = rows.select("key", F.inline(F.arrays_zip(*lists))).toDF("key", "word", "spelled", *[f"a{k}" for k in range(len(chances))])
-    others = others.join(words.drop("ids"), "word", "left")
-    expected = sum(F.col(f"a{k}") * F.col(x) for k, x in enumerate(chances))
-    met = F.col("n").isNotNull()
+    others = rows.select("key", F.inline(F.arrays_zip(*lists))).toDF("key", *lists)
+    others = others.join(counted.drop("ids"), "word", "left")
+    expected = sum(F.col(a) * F.col(x) for a, x in zip(adds, names, strict=True))
+    met = n.isNotNull()
     others = others.groupBy("key").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.coalesce("base", F.lit(math.log10(0.5) - whole))).alias("more_base"),
+        F.count(n).alias("more_known"),
+        F.sum(F.log10(F.coalesce(n, F.lit(0)) + 0.5) - whole).alias("more_base"),
         F.sum(F.when(met, F.log10(expected + F.pow(F.lit(10.0), "spelled"))).otherwise(F.col("spelled").cast("double"))).alias("more"),
         F.sum(F.when(met, F.log10(expected)).otherwise(math.log10(new))).alias("more_words"),
     )

@@ -219,6 +219,17 @@ def test_base_scores_equal_plain_counts(spark, odd_docs):
     assert {r.train_tokens for r in got} == {n}
 
 
+def test_rare_words_are_joined_by_counts_and_one_number_for_each_kind(spark, odd_docs, monkeypatch):
+    usual = language_model.score_texts(odd_docs, F.col("doc_id") != 3).collect()
+    saved, save = [], language_model.save
+    monkeypatch.setattr(language_model, "save", lambda df, **options: saved.append(df.dtypes) or save(df, **options))
+    monkeypatch.setattr(language_model, "FREQUENT", 5)
+    got = language_model.score_texts(odd_docs, F.col("doc_id") != 3).collect()
+    assert sum(kind.startswith("array") for _, kind in saved[-1]) == 2 + language_model.KINDS
+    assert sorted((r.n_known, round(r.base_score, 6)) for r in got) == sorted((r.n_known, round(r.base_score, 6)) for r in usual)
+    assert all(np.isfinite(r.score) and r.word_score <= r.score < 0 for r in got if r.n_known == r.n_tokens)
+
+
 def test_spellings_of_all_continuations_sum_to_one(spark):
     words = language_model.count_words(_encode(spark, ["one two three two", None]), np.full((2, language_model.END + 1), 1 / (language_model.END + 1)))
     table = 10.0 ** language_model.learn_spelling(words).reshape(language_model.END + 1, -1)
