@@ -125,7 +125,10 @@ class Words:
 
     def vectors(self, embedding: np.ndarray) -> np.ndarray:
         """The mean of each word's subword vectors."""
-        return np.add.reduceat(embedding[self.ids], self.starts, axis=0) / self.lengths[:, None].astype(np.float32)
+        word, out = np.repeat(np.arange(len(self.lengths)), self.lengths), np.empty((len(self.lengths), embedding.shape[1]), embedding.dtype)
+        for i, column in enumerate(np.ascontiguousarray(embedding.T)):
+            out[:, i] = np.bincount(word, column.take(self.ids), len(out)) / self.lengths
+        return out
 
 
 class Portion:
@@ -196,57 +199,76 @@ class Attention:
         weights = [embedding, query, key, np.eye(WIDTH), out, np.zeros(out.shape[1]), np.zeros(WINDOW)]
         if common is not None:
             places = (common + 0.1).reshape(GROUPS, EACH) / (common + 0.1).sum()
-            weights += [np.zeros((2 * WIDTH, GROUPS)), np.log(places.sum(axis=1)), np.zeros((GROUPS, 2 * WIDTH, EACH)), np.log(places)]
+            weights += [np.zeros((2 * WIDTH + 1, GROUPS)), np.zeros((GROUPS, 2 * WIDTH + 1, EACH))]
+            # What counts by itself, whatever the words before.
+            weights[-2][-1], weights[-1][:, -1] = np.log(places.sum(axis=1)), np.log(places)
         return cls([x.astype(np.float32) for x in weights])
 
     def forward(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
         """How far to trust each kind, and last the own prediction, at each position, from the vectors of the words before it in each window; and what the gradient needs."""
         _, query, key, value, out, bias, distance = self.weights[:7]
+        # One product for all windows is much faster than one for each.
+        flat = x.reshape(-1, WIDTH)
+        q, k, v = flat @ query, flat @ key, flat @ np.pad(value, ((0, 0), (0, 1)))
         # With vectors this short no product overflows.
-        q, k, v = np.clip(x @ query, -3, 3), np.clip(x @ key, -3, 3), x @ value
+        q, k = (np.clip(y, -3, 3, out=y).reshape(x.shape) for y in (q, k))
+        # The last column sums up the weights.
+        v[:, -1] = 1
+        v = v.reshape(*x.shape[:2], -1)
         a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         np.exp(a, out=a)
         a *= self.MASK * np.exp(np.clip(distance, -5, 5))[self.APART]
-        seen = a @ np.concatenate([v, np.ones_like(v[:, :, :1])], axis=2)
-        total = seen[:, :, -1:]
-        seen = seen[:, :, :-1] / total
-        return softmax(seen @ out + bias), (q, k, v, a, total, seen)
+        seen = (a @ v).reshape(len(flat), -1)
+        total = seen[:, -1:]
+        seen = seen[:, :-1] / total
+        return softmax(seen @ out + bias).reshape(*x.shape[:2], -1), (q, k, v, a, total, seen)
 
     @staticmethod
     def near(x: np.ndarray, seen: np.ndarray, here: np.ndarray) -> np.ndarray:
-        """What predicts the words ``here``: the vector of the word before each, and what attention has seen."""
-        return np.concatenate([y.reshape(-1, WIDTH).take(here, axis=0) for y in (x, seen)], axis=1)
+        """What predicts the words ``here``: the vector of the word before each, what attention has seen, and a one."""
+        out = np.ones((len(here), 2 * WIDTH + 1), x.dtype)
+        out[:, :WIDTH], out[:, WIDTH:-1] = (y.reshape(-1, WIDTH).take(here, axis=0) for y in (x, seen))
+        return out
 
     def predict(self, near: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The chance of the place that each word stands ``at``, from what is ``near`` it; and what the gradient needs.
 
         A softmax chooses the group and another one the place in it, so not every place is computed.
         """
-        groups, rates, places, shares = self.weights[7:]
-        order = np.argsort(at, kind="stable")
-        near, (group, place), rows = near[order], np.divmod(at[order], EACH), np.arange(len(at))
-        cuts = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
-        first = softmax(near @ groups + rates)
-        second = softmax(np.concatenate([near[a:b] @ w + s for a, b, w, s in zip(cuts, cuts[1:], places, shares, strict=False)]))
-        found = np.empty(len(at), near.dtype)
-        found[order] = first[rows, group] * second[rows, place]
-        return found, (order, near, group, place, cuts, first, second)
+        groups, places = self.weights[7:]
+        # Small numbers are sorted much faster.
+        order = np.argsort((at // EACH).astype(np.int16), kind="stable")
+        near, at = near.take(order, axis=0), at.take(order)
+        cuts = np.searchsorted(at // EACH, np.arange(GROUPS + 1)).tolist()
+        first, second = near @ groups, np.empty((len(at), EACH), near.dtype)
+        for a, b, w in zip(cuts, cuts[1:], places, strict=False):
+            np.matmul(near[a:b], w, out=second[a:b])
+        rows, found, kept = np.arange(len(at)), np.ones(len(at), near.dtype), []
+        for scores, right in ((first, rows * GROUPS + at // EACH), (second, rows * EACH + at % EACH)):
+            np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+            total = row_sums(scores)[:, 0]
+            found *= scores.ravel().take(right) / total
+            kept.append((scores, right, total))
+        out = np.empty_like(found)
+        out[order] = found
+        return out, (order, near, cuts, kept)
 
     def correct(self, amount: np.ndarray, kept: tuple) -> tuple[np.ndarray, list[np.ndarray]]:
         """The gradient of the logarithms of what :meth:`predict` found, each times an ``amount``: by its vectors and by its weights."""
-        order, near, group, place, cuts, first, second = kept
-        groups, _, places, shares = self.weights[7:]
-        amount, rows = amount[order], np.arange(len(order))
-        for chances, right in ((first, group), (second, place)):
-            chances *= -amount[:, None]
-            chances[rows, right] += amount
-        d_near, d_places, d_shares = first @ groups.T, np.empty_like(places), np.empty_like(shares)
-        for g, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            d_places[g], d_shares[g] = near[a:b].T @ second[a:b], second[a:b].sum(axis=0)
-            d_near[a:b] += second[a:b] @ places[g].T
+        order, near, cuts, softmaxes = kept
+        groups, places = self.weights[7:]
+        amount = amount.take(order)
+        for scores, right, total in softmaxes:
+            scores *= (-amount / total)[:, None]
+            scores.reshape(-1)[right] += amount
+        first, second = softmaxes[0][0], softmaxes[1][0]
+        d_near, d_places = first @ groups.T, np.empty_like(places)
+        for a, b, w, d in zip(cuts, cuts[1:], places, d_places, strict=False):
+            np.matmul(near[a:b].T, second[a:b], out=d)
+            d_near[a:b] += second[a:b] @ w.T
         out = np.empty_like(d_near)
         out[order] = d_near
-        return out, [near.T @ first, first.sum(axis=0), d_places, d_shares]
+        return out, [near.T @ first, d_places]
 
     def gradient(self, words: Words, before: np.ndarray, likely: np.ndarray, counts: np.ndarray, at: np.ndarray | None = None) -> list[np.ndarray]:
         """The gradient of the mean log probability, given each kind's probability of the word at each position that counts.
@@ -254,46 +276,54 @@ class Attention:
         If words are predicted, ``at`` tells each one's place, and the last of ``likely`` its share in that.
         """
         embedding, query, key, value, out = self.weights[:5]
-        chosen, place = np.unique(before, return_inverse=True)
-        words = words.take(chosen)
-        x = words.vectors(embedding)[place.reshape(before.shape)]
+        met = np.zeros(len(words.lengths), bool)
+        met[before] = True
+        place = (np.cumsum(met) - 1).take(before.ravel())
+        words = words.take(np.flatnonzero(met))
+        x = words.vectors(embedding).take(place, axis=0).reshape(*before.shape, WIDTH)
         chances, (q, k, v, a, total, seen) = self.forward(x)
-        a /= total
+        # Only positions that count have a gradient of their own.
+        here = np.flatnonzero(counts)
+        chances, likely = (y.reshape(-1, y.shape[2]).take(here, axis=0) for y in (chances, likely))
         right = chances * likely
         if at is not None:
-            here = np.flatnonzero(counts)
-            found, kept = self.predict(self.near(x, seen, here), at.ravel()[here])
-            own = right.reshape(-1, right.shape[2])[:, -1]
-            own[here] *= found
+            found, kept = self.predict(self.near(x, seen, here), at.ravel().take(here))
+            right[:, -1] *= found
         right /= row_sums(right)
-        each = np.float32(1 / max(counts.sum(), 1))
-        d_out = (right - chances) * (counts[:, :, None] * each)
-        d_seen, more = d_out @ out.T, []
+        each = 1 / max(len(here), 1)
+        d_out = (right - chances) * chances.dtype.type(each)
+        by_kind = [seen.take(here, axis=0).T @ d_out, d_out.sum(axis=0)]
+        d_here, more = d_out @ out.T, []
         if at is not None:
-            d_near, more = self.correct(own[here] * each, kept)
-            d_seen.reshape(-1, WIDTH)[here] += d_near[:, WIDTH:]
+            d_near, more = self.correct(right[:, -1] * right.dtype.type(each), kept)
+            d_here += d_near[:, WIDTH:-1]
+        # By what attention has seen, and last by the sum of its weights.
+        d_seen = np.zeros((len(seen), WIDTH + 1), x.dtype)
+        d_seen[here, :-1] = d_here
+        d_seen[:, -1:] = -row_sums(d_seen[:, :-1] * seen)
+        d_seen /= total
+        d_seen = d_seen.reshape(v.shape)
         d_a = d_seen @ np.ascontiguousarray(v.transpose(0, 2, 1))
-        d_a -= row_sums(d_seen * seen)
         d_a *= a
-        d_q, d_k, d_v = d_a @ k, d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_seen
-        d_x = (d_q @ query.T + d_k @ key.T + d_v @ value.T).reshape(-1, WIDTH)
+        d_q, d_k, d_v = (y.reshape(len(seen), -1) for y in (d_a @ k, d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_seen))
+        d_v = d_v[:, :-1]
+        d_x = d_q @ query.T + d_k @ key.T + d_v @ value.T
         if at is not None:
             d_x[here] += d_near[:, :WIDTH]
         d_embedding = np.empty_like(embedding)
         for i in range(WIDTH):
-            mean = np.bincount(place.ravel(), d_x[:, i], len(chosen)) / words.lengths
+            mean = np.bincount(place, d_x[:, i], len(words.lengths)) / words.lengths
             d_embedding[:, i] = np.bincount(words.ids, np.repeat(mean, words.lengths), END + 1)
         flat = x.reshape(-1, WIDTH).T
         d_distance = np.bincount(self.APART.ravel(), d_a.sum(axis=0).ravel(), WINDOW)
-        by_kind = [seen.reshape(-1, WIDTH).T @ d_out.reshape(-1, len(out[0])), d_out.sum(axis=(0, 1))]
-        return [d_embedding, *[flat @ d.reshape(-1, WIDTH) for d in (d_q, d_k, d_v)], *by_kind, d_distance, *more]
+        return [d_embedding, *[flat @ d for d in (d_q, d_k, d_v)], *by_kind, d_distance, *more]
 
     def train(self, portion: Portion, likely: np.ndarray, known: np.ndarray, state: list[np.ndarray], at: np.ndarray | None = None, rate: float = 0.01) -> int:
         """Improve the weights on texts, given the kinds' probabilities of their words that are ``known``; returns the number of steps."""
         steps = 0
         for places, before, counts in portion.windows(128):
-            now = portion.at[places]
-            found = self.gradient(portion.words, before, likely[now], counts & known[now], None if at is None else at[now])
+            now = portion.at.take(places)
+            found = self.gradient(portion.words, before, likely.take(now, axis=0), counts & known.take(now), None if at is None else at.take(now))
             for w, m, g in zip(self.weights, state, found, strict=True):
                 m *= 0.95
                 m += 0.05 * g * g
@@ -305,12 +335,12 @@ class Attention:
         """How far to trust each kind at each place of the texts, and last the chance that attention gives the word's place in the vocabulary."""
         vectors = portion.words.vectors(self.weights[0])
         out = np.empty((len(portion.at), len(self.weights[5])), np.float32)
-        for places, before, counts in portion.windows(512):
-            x = vectors[before]
+        for places, before, counts in portion.windows(128):
+            x = vectors.take(before, axis=0)
             chances, kept = self.forward(x)
             here = np.flatnonzero(counts)
-            chances, now = chances.reshape(-1, chances.shape[2]).take(here, axis=0), places.ravel()[here]
-            chances[:, -1] *= self.predict(self.near(x, kept[-1], here), at[portion.at[now]])[0]
+            chances, now = chances.reshape(-1, chances.shape[2]).take(here, axis=0), places.ravel().take(here)
+            chances[:, -1] *= self.predict(self.near(x, kept[-1], here), at.take(portion.at.take(now)))[0]
             out[now] = chances
         return out
 
@@ -341,24 +371,26 @@ def choose_places(hashes: np.ndarray, n: np.ndarray, total: int) -> tuple[np.nda
     return places, common
 
 
-def choose_kinds(encoded: pd.Series, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The kind of each text, by the kinds' ``logs`` of how common each id is; with the texts' ids and their numbers."""
+def choose_kinds(encoded: pd.Series, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each text, by the kinds' ``logs`` of how common each id is; and how often each id occurs in each text."""
     lengths = np.array([len(x) // 2 for x in encoded])
     ids = np.frombuffer(b"".join(encoded), np.uint16) & (BEGIN - 1)
-    return np.add.reduceat(logs[ids], np.cumsum(lengths) - lengths, axis=0).argmax(axis=1), ids, lengths
+    cells = np.repeat(np.arange(len(lengths)) * len(logs), lengths) + ids
+    counts = np.bincount(cells, minlength=len(lengths) * len(logs)).reshape(-1, len(logs)).astype(np.float64)
+    return (counts @ logs).argmax(axis=1), counts
 
 
 def count_kinds(encoded: DataFrame, shares: np.ndarray) -> np.ndarray:
     """How often each id occurs in the texts of each kind; each text is of the kind whose ``shares`` fit it best."""
-    logs = np.ascontiguousarray(np.log(shares).T.astype(np.float32))
+    logs = np.log(shares).T
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(logs.size, np.int64)
+        counts = np.zeros(shares.shape)
         for batch in batches:
             for i in range(0, len(batch), 200):
-                kind, ids, lengths = choose_kinds(batch["ids"][i : i + 200], logs)
-                counts += np.bincount(np.repeat(kind * len(logs), lengths) + ids, minlength=len(counts))
-        yield pd.DataFrame({"cell": np.arange(len(counts)), "n": counts})
+                kind, found = choose_kinds(batch["ids"][i : i + 200], logs)
+                counts += np.eye(len(shares))[kind].T @ found
+        yield pd.DataFrame({"cell": np.arange(counts.size), "n": counts.ravel().astype(np.int64)})
 
     found = encoded.select("ids").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(shares.size)
@@ -394,7 +426,7 @@ def find_kinds(encoded: DataFrame, kinds: int = KINDS, rounds: int = 15) -> np.n
 
 def count_words(encoded: DataFrame, shares: np.ndarray) -> DataFrame:
     """Each different ``word``, a hash, with its ``ids`` and how often it occurs in each kind of text: ``n0``, ``n1`` and so on."""
-    logs, names = np.ascontiguousarray(np.log(shares).T.astype(np.float32)), [f"n{k}" for k in range(len(shares))]
+    logs, names = np.log(shares).T, [f"n{k}" for k in range(len(shares))]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

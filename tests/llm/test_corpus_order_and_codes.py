@@ -183,6 +183,15 @@ def test_kinds_show_behind_thousands_of_equal_texts(spark):
     assert many != few
 
 
+def test_kinds_are_chosen_by_how_often_each_id_occurs():
+    chance = np.random.default_rng(2)
+    texts = [np.append(chance.integers(0, language_model.END, n), language_model.END).astype(np.uint16) for n in (0, 1, 40, 3000)]
+    logs = np.log(chance.dirichlet(np.ones(language_model.END + 1), language_model.KINDS)).T
+    kinds, counts = language_model.choose_kinds([(x | language_model.BEGIN).tobytes() for x in texts], logs)
+    assert [dict(zip(np.flatnonzero(row), row[row > 0])) for row in counts] == [Counter(x.tolist()) for x in texts]
+    assert kinds.tolist() == [logs[x].sum(axis=0).argmax() for x in texts]
+
+
 def test_attention_learns_from_every_part_of_a_text(spark):
     chance = np.random.default_rng(3)
     encoded = _encode(spark, [" ".join("".join(chance.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(2000))])
